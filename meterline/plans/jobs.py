@@ -10,11 +10,26 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meterline.operators import analytics
-from meterline.plans.mart import MartBuild, build_mart
-from meterline.sources.lake import lake_rows
+from pyspark.sql import functions as F
+
+from meterline.functions.files import is_parquet_name
+from meterline.operators import analytics, dimensions, integrity, lakeops, quality
+from meterline.plans import loads
+from meterline.plans.mart import (
+    QUARANTINE,
+    MartBuild,
+    MartValidationError,
+    build_mart,
+    quarantine_of,
+    read_mart,
+    table_path,
+    write_mart,
+)
+from meterline.schemas import FACT_COLUMNS
+from meterline.session import run_folder
+from meterline.sources.lake import files_without_rows, lake_rows
 from meterline.sources.tables import read_table
+from meterline.sources.warehouse import append_partitioned, overwrite_table, read_if_exists, replace_partitions
 from meterline.sources.zones import clean_zone_lookup
 
 
@@ -148,3 +163,320 @@ def payment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.vendor_trip_duration(fact_of(spark, data_dir))
+
+
+# Warehouse and lake.
+
+
+def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_files")
+
+
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "loaded_files")
+
+
+def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every Parquet trip file, with lower-case columns and the file's month."""
+    rows = warehouse_rows(spark, data_dir)
+    return rows.where(is_parquet_name(F.col("source_file")))
+
+
+def lake_files_without_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed Parquet trip objects that yield no rows (empty or unreadable)."""
+    return files_without_rows(listing(spark, data_dir), warehouse_rows(spark, data_dir))
+
+
+def zone_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_lookup(spark, data_dir)
+
+
+def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lakeops.lake_inventory(listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir))
+
+
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.distinct_keys(warehouse_rows(spark, data_dir))
+
+
+def amount_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.amount_rejects(warehouse_rows(spark, data_dir))
+
+
+def source_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.source_month_mismatch(warehouse_rows(spark, data_dir))
+
+
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.duplicate_trip_rows(read_table(spark, data_dir, "trip_records"))
+
+
+DEFAULT_INGEST_AS_OF = "2023-08-01 00:00:00"
+DEFAULT_BACKFILL_AS_OF = "2023-12-31"
+DEFAULT_LATEST_AS_OF = "2024-09-03"
+
+
+def _load_into_new_warehouse(spark: SparkSession, data_dir: str, files: DataFrame, job: str) -> tuple[DataFrame, str]:
+    folder = run_folder(spark, job)
+    appended, unreadable = loads.append_files(
+        spark, warehouse_rows(spark, data_dir), files, f"{folder}/warehouse", f"{folder}/load_log"
+    )
+    unreadable.write.mode("overwrite").parquet(f"{folder}/unreadable_files")
+    return appended, folder
+
+
+def monthly_trip_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_INGEST_AS_OF) -> DataFrame:
+    """Append every newly offered trip file not loaded yet to a warehouse; return its rows."""
+    files = lakeops.ingest_candidates(listing(spark, data_dir), load_log(spark, data_dir), as_of)
+    appended, _ = _load_into_new_warehouse(spark, data_dir, files, "monthly_trip_ingest")
+    return appended
+
+
+def backfill_months(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BACKFILL_AS_OF) -> DataFrame:
+    """Load this year's published months not held yet; one summary row per loaded month."""
+    lst, rows, log = listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir)
+    chosen = lakeops.backfill_months(lst, rows, log, as_of).checkpoint()
+    files = lakeops.backfill_files(lst, rows, log, as_of)
+    _load_into_new_warehouse(spark, data_dir, files, "backfill_months")
+    return chosen
+
+
+def latest_month_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_LATEST_AS_OF) -> DataFrame:
+    """Load the not-yet-loaded files of the newest published month before as_of's month."""
+    lst, rows, log = listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir)
+    chosen = lakeops.latest_month(lst, rows, log, as_of).checkpoint()
+    files = lakeops.latest_month_files(lst, rows, log, as_of)
+    _load_into_new_warehouse(spark, data_dir, files, "latest_month_load")
+    return chosen
+
+
+def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every lake trip file into a new, empty warehouse table."""
+    folder = run_folder(spark, "warehouse_full_load")
+    return loads.full_load(spark, lake_scan(spark, data_dir), f"{folder}/warehouse")
+
+
+def lake_publish(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
+    """Publish months into a lake that holds the loaded files; return the lake afterwards.
+
+    ``months`` are 'YYYY-MM-01' dates; by default every month present in the trip rows.
+    """
+    rows = warehouse_rows(spark, data_dir)
+    folder = run_folder(spark, "lake_publish")
+    lake = f"{folder}/lake"
+    before = lakeops.rows_of_files(rows, load_log(spark, data_dir))
+    loads.publish_months(before, before.select("source_month"), lake)
+    if months is None:
+        chosen = rows.select("source_month").distinct()
+    else:
+        chosen = spark.createDataFrame([(m,) for m in months], "m string").select(F.to_date("m").alias("source_month"))
+    loads.publish_months(rows, chosen, lake)
+    return loads.read_warehouse(spark, lake)
+
+
+# The mart.
+
+
+def _write_dimension(spark: SparkSession, frame: DataFrame, table: str, key: str) -> DataFrame:
+    folder = run_folder(spark, table)
+    path = f"{folder}/{table}"
+    fresh = dimensions.insert_if_absent(read_if_exists(spark, path), frame, key)
+    append_partitioned(fresh, path, partition_by=None)
+    return spark.read.parquet(path)
+
+
+def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_dimension(spark, dimensions.vendor_dimension(warehouse_rows(spark, data_dir)), "dimension_vendor", "id_vendor")
+
+
+def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_dimension(spark, dimensions.payment_dimension(spark), "dimension_payment", "id_payment_type")
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the time dimension and the report of excluded out-of-range seconds."""
+    rows = warehouse_rows(spark, data_dir)
+    out = _write_dimension(spark, dimensions.time_dimension(rows), "dimension_time", "id_time")
+    dimensions.excluded_seconds(rows).write.mode("overwrite").parquet(run_folder(spark, "excluded_seconds"))
+    return out
+
+
+def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every zone row, then write the zone dimension (all rows or none)."""
+    zones = dimensions.zone_dimension(zone_lookup(spark, data_dir))
+    if dimensions.zone_violations(zones).limit(1).count():
+        raise MartValidationError("zone lookup breaks a constraint; nothing written")
+    return _write_dimension(spark, zones, "dimension_zone", "id_zone")
+
+
+def trip_fact_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Write the fact (months replaced) and the quarantine; return the fact as written."""
+    build = declared_mart(spark, data_dir)
+    if strict and build.rejected.limit(1).count():
+        raise MartValidationError("trip rows would be rejected; strict mode writes nothing")
+    folder = run_folder(spark, "trip_fact_load")
+    replace_partitions(build.fact, loads.fact_path(folder))
+    replace_partitions(build.rejected, table_path(folder, QUARANTINE))
+    return spark.read.parquet(loads.fact_path(folder)).select(*FACT_COLUMNS)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the whole mart; one summary row per table."""
+    return write_mart(spark, declared_mart(spark, data_dir), run_folder(spark, "mart"))
+
+
+def written_mart(spark: SparkSession, data_dir: str) -> str:
+    """Build the mart under a new folder and return the folder."""
+    root = run_folder(spark, "mart")
+    write_mart(spark, declared_mart(spark, data_dir), root)
+    return root
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_INGEST_AS_OF) -> DataFrame:
+    """Refresh a mart built from the loaded files with the files a monthly ingest adds."""
+    folder = run_folder(spark, "incremental_mart_refresh")
+    rows, log = warehouse_rows(spark, data_dir), load_log(spark, data_dir)
+    lookup = zone_lookup(spark, data_dir)
+    before = lakeops.rows_of_files(rows, log)
+    write_mart(spark, build_mart(spark, before, lookup), f"{folder}/mart")
+    files = lakeops.ingest_candidates(listing(spark, data_dir), log, as_of)
+    new_rows, _ = loads.append_files(spark, rows, files, f"{folder}/warehouse", f"{folder}/load_log")
+    new_names = read_table(spark, data_dir, "loaded_files").select("file_name").unionByName(
+        loads.read_log(spark, f"{folder}/load_log").select("file_name")
+    )
+    loaded_rows = lakeops.rows_of_files(rows, new_names)
+    return loads.refresh_mart(spark, loaded_rows, new_rows, lookup, f"{folder}/mart")
+
+
+def dimension_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a time dimension built from the loaded files with the seconds of all trip rows;
+    return the appended rows."""
+    rows, log = warehouse_rows(spark, data_dir), load_log(spark, data_dir)
+    path = f"{run_folder(spark, 'dimension_insert_if_absent')}/dimension_time"
+    append_partitioned(dimensions.time_dimension(lakeops.rows_of_files(rows, log)), path, partition_by=None)
+    fresh = dimensions.insert_if_absent(spark.read.parquet(path), dimensions.time_dimension(rows), "id_time")
+    fresh = fresh.checkpoint()
+    append_partitioned(fresh, path, partition_by=None)
+    return fresh
+
+
+def wide_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the joined analysis frame as a table (replaced whole on a rerun) and read it."""
+    path = f"{run_folder(spark, 'wide_materialize')}/trips_wide"
+    overwrite_table(star_rows(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = declared_mart(spark, data_dir).mart.tables()
+    return integrity.table_row_counts(tables)
+
+
+def table_preview(spark: SparkSession, data_dir: str, table: str = "fact_yellow_taxi", n: int = 100, order_by: list[str] | None = None) -> DataFrame:
+    tables = declared_mart(spark, data_dir).mart.tables()
+    return analytics.table_preview(tables[table], n, order_by)
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan rows and values per fact key; the orphan rows are written as a side output."""
+    build = declared_mart(spark, data_dir)
+    orphans = integrity.orphan_rows(build.rows, build.vendor, build.zone, build.payment)
+    orphans.write.mode("overwrite").parquet(run_folder(spark, "orphan_rows"))
+    return integrity.foreign_key_check(orphans)
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = declared_mart(spark, data_dir)
+    return integrity.constraint_rejects(build.classified, build.excluded_seconds, build.zone_violations)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the warehouse with the fact and quarantine as written by the fact load."""
+    build = declared_mart(spark, data_dir)
+    folder = run_folder(spark, "load_reconciliation")
+    replace_partitions(build.fact, loads.fact_path(folder))
+    replace_partitions(build.rejected, table_path(folder, QUARANTINE))
+    fact = spark.read.parquet(loads.fact_path(folder))
+    return integrity.load_reconciliation(build.rows, fact, quarantine_of(spark, folder))
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply vendor, zone and time deletions to a built mart; return the fact afterwards."""
+    root = written_mart(spark, data_dir)
+    mart = read_mart(spark, root)
+    requests = read_table(spark, data_dir, "deletion_requests")
+    out = run_folder(spark, "after_delete")
+    overwrite_table(integrity.cascade_delete(mart.fact, requests), f"{out}/fact_yellow_taxi")
+    for table, frame, key, target in (
+        ("dimension_vendor", mart.vendor, "id_vendor", "vendor"),
+        ("dimension_zone", mart.zone, "id_zone", "zone"),
+        ("dimension_time", mart.time, "id_time", "time"),
+    ):
+        kept = integrity.remove_members(frame, key, integrity.requested_keys(requests, target))
+        overwrite_table(kept, f"{out}/{table}")
+    return spark.read.parquet(f"{out}/fact_yellow_taxi").select(*FACT_COLUMNS)
+
+
+def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle payment-type deletions on a built mart: refuse used types, delete unused ones."""
+    root = written_mart(spark, data_dir)
+    mart = read_mart(spark, root)
+    requests = read_table(spark, data_dir, "deletion_requests")
+    outcomes = integrity.payment_deletions(mart.fact, mart.payment, requests).checkpoint()
+    out = run_folder(spark, "after_payment_delete")
+    integrity.blocking_trips(mart.fact, outcomes).write.mode("overwrite").parquet(f"{out}/blocking_trips")
+    deleted = outcomes.where(F.col("outcome") == "deleted").select(F.col("id_payment_type").cast("bigint").alias("key"))
+    overwrite_table(integrity.remove_members(mart.payment, "id_payment_type", deleted), f"{out}/dimension_payment")
+    return outcomes
+
+
+# Data quality.
+
+
+def _declared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
+    return declared_mart(spark, data_dir).mart.tables()
+
+
+def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart, then run the 36-check suite on the written tables (after the gate)."""
+    tables = read_mart(spark, written_mart(spark, data_dir)).tables()
+    return quality.run_suite(spark, tables)
+
+
+def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_mart(spark, written_mart(spark, data_dir)).tables()
+    return quality.table_gate(spark, tables)
+
+
+def _suite_of(check_type: str) -> list:
+    return [c for c in quality.default_suite() if c.check_type == check_type]
+
+
+def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = integrity.table_row_counts(_declared_tables(spark, data_dir))
+    return counts.select(
+        "table_name", "rows", F.when(F.col("rows") > 0, F.lit("pass")).otherwise(F.lit("fail")).alias("outcome")
+    )
+
+
+def dq_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.required_columns(spark, _declared_tables(spark, data_dir))
+
+
+def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_types(spark, _declared_tables(spark, data_dir))
+
+
+def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("missing_count"))
+    return quality.metric_rows(report, "missing_count", "missing")
+
+
+def dq_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("duplicate_count"))
+    return quality.metric_rows(report, "duplicate_count", "duplicates")
+
+
+def dq_invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("invalid_count"))
+    return quality.metric_rows(report, "invalid_count", "invalid")
