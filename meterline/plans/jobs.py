@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.files import is_parquet_name
-from meterline.operators import analytics, dimensions, integrity, lakeops, quality
+from meterline.operators import analytics, dimensions, integrity, lakeops, quality, sketches
 from meterline.plans import loads
 from meterline.plans.mart import (
     QUARANTINE,
@@ -480,3 +480,14 @@ def dq_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
     report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("invalid_count"))
     return quality.metric_rows(report, "invalid_count", "invalid")
+
+
+# Estimates.
+
+
+def approx_distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_seconds(warehouse_rows(spark, data_dir))
+
+
+def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_names(star_rows(spark, data_dir), "zone_pickup")
