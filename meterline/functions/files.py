@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRIP_FILE_MONTH_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})"
+TRIP_FILE_MONTH_PATTERN = "yellow_tripdata_([0-9]{4}-[0-9]{2})"
 
 
 def base_name(key: Column) -> Column:
@@ -22,7 +22,11 @@ def is_parquet_name(name: Column) -> Column:
     return F.lower(name).endswith(F.lit(".parquet"))
 
 
-def month_of_file(name: Column) -> Column:
+def month_of_file_sql(name: str) -> str:
     """First day of the month named after 'yellow_tripdata_' in a file name, else NULL."""
-    ym = F.regexp_extract(name, TRIP_FILE_MONTH_PATTERN, 1)
-    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))
+    ym = f"regexp_extract({name}, '{TRIP_FILE_MONTH_PATTERN}', 1)"
+    return f"CASE WHEN {ym} != '' THEN try_to_date(concat({ym}, '-01'), 'yyyy-MM-dd') END"
+
+
+def month_of_file(name: str) -> Column:
+    return F.expr(month_of_file_sql(name))

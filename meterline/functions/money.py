@@ -11,23 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.schemas import MONEY
+MONEY_SQL = "DECIMAL(10,2)"
 
 
-def to_money(value: Column) -> Column:
+def to_money_sql(value: str) -> str:
     """Round a double to ``decimal(10,2)``; NaN and overflow give NULL."""
-    return F.when(F.isnan(value), F.lit(None)).otherwise(value).try_cast(MONEY)
+    return f"CASE WHEN isnan({value}) THEN NULL ELSE try_cast({value} AS {MONEY_SQL}) END"
 
 
-def money_problem(value: Column) -> Column:
+# Smallest magnitude that rounds (half away from zero, two decimals) to 100000000.00.
+OVERFLOW_AT = "99999999.995D"
+
+
+def overflows_sql(value: str) -> str:
+    """True when a non-NULL, non-NaN double does not fit ``decimal(10,2)`` after rounding.
+
+    Rounding reads the double's shortest decimal text, which is at least 99999999.995
+    exactly when the double is at least the double nearest it, so a magnitude comparison
+    decides overflow without building a decimal per value.
+    """
+    return f"({value} IS NOT NULL AND NOT isnan({value}) AND abs({value}) >= {OVERFLOW_AT})"
+
+
+def money_problem_sql(value: str) -> str:
     """'nan', 'overflow' or NULL: why a double does not become a money value as it is."""
-    return (
-        F.when(F.isnan(value), F.lit("nan"))
-        .when(value.isNotNull() & value.try_cast(MONEY).isNull(), F.lit("overflow"))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    return f"CASE WHEN isnan({value}) THEN 'nan' WHEN {overflows_sql(value)} THEN 'overflow' END"
+
+
+def to_money(value: str) -> Column:
+    return F.expr(to_money_sql(value))
+
+
+def money_problem(value: str) -> Column:
+    return F.expr(money_problem_sql(value))
 
 
-def overflows(value: Column) -> Column:
-    """True when a non-NULL, non-NaN double does not fit ``decimal(10,2)`` after rounding."""
-    return value.isNotNull() & ~F.isnan(value) & value.try_cast(MONEY).isNull()
+def overflows(value: str) -> Column:
+    return F.expr(overflows_sql(value))

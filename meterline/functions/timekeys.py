@@ -4,6 +4,9 @@ Trip times are zone-less wall-clock values (``timestamp_ntz``). The time dimensi
 by the seconds from 1970-01-01 00:00:00 to the value, read as UTC with no zone shift, after
 truncating it down to the whole second. Every expression here is zone-free, so results do not
 depend on ``spark.sql.session.timeZone``.
+
+Helpers come in pairs: ``*_sql`` returns Spark SQL text over a column expression (for
+``selectExpr``, one call builds a whole projection), the plain form wraps it as a Column.
 """
 
 from __future__ import annotations
@@ -13,57 +16,70 @@ from pyspark.sql import functions as F
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
+EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as a wall-clock value."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def epoch_second(ts: Column) -> Column:
+def epoch_second_sql(ts: str) -> str:
     """Seconds since the epoch of a wall-clock time, floored to the whole second (bigint).
 
     ``unix_timestamp`` of a ``timestamp_ntz`` is zone-free but truncates toward zero, so a
     fractional time before 1970 is moved down by one second.
     """
-    whole = F.unix_timestamp(ts)
-    fraction = F.extract(F.lit("SECOND"), ts) - F.second(ts)
-    return F.when((ts < epoch_ntz()) & (fraction > 0), whole - 1).otherwise(whole)
+    return (
+        f"CASE WHEN {ts} < {EPOCH_SQL} AND extract(SECOND FROM {ts}) - second({ts}) > 0 "
+        f"THEN unix_timestamp({ts}) - 1 ELSE unix_timestamp({ts}) END"
+    )
 
 
-def in_key_range(key: Column) -> Column:
+def epoch_second(ts: str) -> Column:
+    return F.expr(epoch_second_sql(ts))
+
+
+def in_key_range_sql(key: str) -> str:
     """True when an epoch-second key fits the 32-bit integer key column."""
-    return key.between(INT_MIN, INT_MAX)
+    return f"({key} BETWEEN {INT_MIN} AND {INT_MAX})"
+
 
+def in_key_range(key: str) -> Column:
+    return F.expr(in_key_range_sql(key))
 
-def second_start(key: Column) -> Column:
+
+def second_start_sql(key: str) -> str:
     """The wall-clock ``timestamp_ntz`` of an epoch-second key."""
-    return F.timestamp_add("SECOND", key, epoch_ntz())
+    return f"timestampadd(SECOND, {key}, {EPOCH_SQL})"
+
+
+def second_start(key: str) -> Column:
+    return F.expr(second_start_sql(key))
 
 
-def calendar_parts(ts: Column) -> dict[str, Column]:
-    """The time dimension's parts of a wall-clock value, as int columns.
+def calendar_parts_sql(ts: str) -> dict[str, str]:
+    """The time dimension's parts of a wall-clock value, as int expressions.
 
     ``week`` is the ISO 8601 week number while ``year`` stays the calendar year, so
     2024-12-30 is week 1 of year 2024. ``trimester`` is the quarter.
     """
     return {
-        "year": F.year(ts).cast("int"),
-        "month": F.month(ts).cast("int"),
-        "day": F.dayofmonth(ts).cast("int"),
-        "hour": F.hour(ts).cast("int"),
-        "minute": F.minute(ts).cast("int"),
-        "seconde": F.second(ts).cast("int"),
-        "week": F.weekofyear(ts).cast("int"),
-        "trimester": F.quarter(ts).cast("int"),
+        "year": f"CAST(year({ts}) AS INT)",
+        "month": f"CAST(month({ts}) AS INT)",
+        "day": f"CAST(dayofmonth({ts}) AS INT)",
+        "hour": f"CAST(hour({ts}) AS INT)",
+        "minute": f"CAST(minute({ts}) AS INT)",
+        "seconde": f"CAST(second({ts}) AS INT)",
+        "week": f"CAST(weekofyear({ts}) AS INT)",
+        "trimester": f"CAST(quarter({ts}) AS INT)",
     }
 
 
-def iso_weekday(ts: Column) -> Column:
+def iso_weekday_sql(ts: str) -> str:
     """Day of week of a date or time with Monday 1 and Sunday 7."""
-    return (F.weekday(ts) + 1).cast("int")
+    return f"CAST(weekday({ts}) + 1 AS INT)"
 
 
-def month_start(ts: Column) -> Column:
+def month_start_sql(ts: str) -> str:
     """First day of the wall-clock month of a date or time."""
-    return F.trunc(F.to_date(ts), "month")
+    return f"trunc(to_date({ts}), 'MM')"
+
+
+def month_start(ts: str) -> Column:
+    return F.expr(month_start_sql(ts))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS, decode_vendor
-from meterline.functions.timekeys import calendar_parts, epoch_second, in_key_range, second_start
+from meterline.functions.timekeys import calendar_parts_sql, epoch_second, in_key_range, second_start, second_start_sql
 from meterline.schemas import PAYMENT_SCHEMA, TIME_COLUMNS, ZONE_COLUMNS
 
 MAX_TEXT_LENGTH = 255
@@ -41,14 +41,13 @@ def observed_seconds(rows: DataFrame) -> DataFrame:
     instants = rows.select(
         F.explode(F.array(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))).alias("ts")
     ).where(F.col("ts").isNotNull())
-    return instants.select(epoch_second(F.col("ts")).alias("second_key"))
+    return instants.select(epoch_second("ts").alias("second_key"))
 
 
 def time_rows(keys: DataFrame, key: str = "second_key") -> DataFrame:
     """Time-dimension rows of distinct in-range keys."""
-    ts = second_start(F.col(key))
-    parts = calendar_parts(ts)
-    return keys.select(F.col(key).cast("int").alias("id_time"), *[parts[c].alias(c) for c in TIME_COLUMNS[1:]])
+    parts = calendar_parts_sql(second_start_sql(key))
+    return keys.selectExpr(f"CAST({key} AS INT) AS id_time", *[f"{parts[c]} AS {c}" for c in TIME_COLUMNS[1:]])
 
 
 def time_dimension(rows: DataFrame) -> DataFrame:
@@ -57,14 +56,14 @@ def time_dimension(rows: DataFrame) -> DataFrame:
     Keys are filtered before the de-duplicating shuffle, which moves one bigint per value
     after map-side partial aggregation; parts are computed after it.
     """
-    keys = observed_seconds(rows).where(in_key_range(F.col("second_key"))).distinct()
+    keys = observed_seconds(rows).where(in_key_range("second_key")).distinct()
     return time_rows(keys)
 
 
 def excluded_seconds(rows: DataFrame) -> DataFrame:
     """Distinct observed seconds whose key does not fit the 32-bit key: second_key, instant."""
-    keys = observed_seconds(rows).where(~in_key_range(F.col("second_key"))).distinct()
-    return keys.withColumn("instant", second_start(F.col("second_key")))
+    keys = observed_seconds(rows).where(~in_key_range("second_key")).distinct()
+    return keys.withColumn("instant", second_start("second_key"))
 
 
 def zone_dimension(lookup: DataFrame) -> DataFrame:

@@ -24,16 +24,14 @@ dimension comes from a separate lookup and is always joined (broadcast after a s
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS
-from meterline.functions.money import overflows, to_money
-from meterline.functions.timekeys import epoch_second, in_key_range
+from meterline.functions.money import overflows_sql, to_money_sql
+from meterline.functions.timekeys import epoch_second_sql, in_key_range_sql
 from meterline.operators.sizing import hint, is_small
-from meterline.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, WAREHOUSE_COLUMNS
+from meterline.schemas import AMOUNT_COLUMNS, WAREHOUSE_COLUMNS
 
 REJECT_REASONS = [
     "null_vendor",
@@ -74,65 +72,68 @@ def classify_trips(
     """
     if zones_small is None:
         zones_small = is_small(zones)
-    t = rows.select(
+    t = rows.selectExpr(
         "*",
-        epoch_second(F.col("tpep_pickup_datetime")).alias("pickup_key"),
-        epoch_second(F.col("tpep_dropoff_datetime")).alias("dropoff_key"),
+        f"{epoch_second_sql('tpep_pickup_datetime')} AS pickup_key",
+        f"{epoch_second_sql('tpep_dropoff_datetime')} AS dropoff_key",
     )
     t = _membership(t, zones, "id_zone", F.col("pulocationid"), "_pu_ok", small=zones_small)
     t = _membership(t, zones, "id_zone", F.col("dolocationid"), "_do_ok", small=zones_small)
 
     if vendors is not None:
         t = _membership(t, vendors, "id_vendor", F.col("vendorid"), "_vendor_ok", small=is_small(vendors))
-        vendor_missing = F.col("_vendor_ok").isNull()
+        vendor_missing = "_vendor_ok IS NULL"
     else:
-        vendor_missing = F.lit(False)
+        vendor_missing = "false"
 
     if times is not None:
         t = _membership(t, times, "id_time", F.col("pickup_key"), "_pt_ok", small=False)
         t = _membership(t, times, "id_time", F.col("dropoff_key"), "_dt_ok", small=False)
-        pickup_bad = F.col("_pt_ok").isNull()
-        dropoff_bad = F.col("_dt_ok").isNull()
+        pickup_bad = "_pt_ok IS NULL"
+        dropoff_bad = "_dt_ok IS NULL"
     else:
-        pickup_bad = F.col("pickup_key").isNull() | ~in_key_range(F.col("pickup_key"))
-        dropoff_bad = F.col("dropoff_key").isNull() | ~in_key_range(F.col("dropoff_key"))
+        pickup_bad = f"pickup_key IS NULL OR NOT {in_key_range_sql('pickup_key')}"
+        dropoff_bad = f"dropoff_key IS NULL OR NOT {in_key_range_sql('dropoff_key')}"
 
     if payments is not None:
         t = _membership(t, payments, "id_payment_type", F.col("payment_type"), "_pay_ok", small=is_small(payments))
-        payment_bad = F.col("_pay_ok").isNull()
+        payment_bad = "_pay_ok IS NULL"
     else:
-        codes = [code for code, _ in PAYMENT_METHODS]
-        payment_bad = F.col("payment_type").isNull() | ~F.col("payment_type").isin(*codes)
+        codes = ", ".join(str(code) for code, _ in PAYMENT_METHODS)
+        payment_bad = f"payment_type IS NULL OR payment_type NOT IN ({codes})"
 
-    any_overflow = reduce(lambda a, b: a | b, [overflows(F.col(c)) for c in AMOUNT_COLUMNS])
+    any_overflow = " OR ".join(overflows_sql(c) for c in AMOUNT_COLUMNS)
     reason = (
-        F.when(F.col("vendorid").isNull(), F.lit("null_vendor"))
-        .when(vendor_missing, F.lit("unknown_vendor"))
-        .when(pickup_bad, F.lit("bad_pickup_time"))
-        .when(dropoff_bad, F.lit("bad_dropoff_time"))
-        .when(F.col("_pu_ok").isNull(), F.lit("unknown_pickup_zone"))
-        .when(F.col("_do_ok").isNull(), F.lit("unknown_dropoff_zone"))
-        .when(payment_bad, F.lit("unknown_payment"))
-        .when(any_overflow, F.lit("amount_overflow"))
+        "CASE WHEN vendorid IS NULL THEN 'null_vendor'"
+        f" WHEN {vendor_missing} THEN 'unknown_vendor'"
+        f" WHEN {pickup_bad} THEN 'bad_pickup_time'"
+        f" WHEN {dropoff_bad} THEN 'bad_dropoff_time'"
+        " WHEN _pu_ok IS NULL THEN 'unknown_pickup_zone'"
+        " WHEN _do_ok IS NULL THEN 'unknown_dropoff_zone'"
+        f" WHEN {payment_bad} THEN 'unknown_payment'"
+        f" WHEN {any_overflow} THEN 'amount_overflow' END"
     )
-    keep = [c for c in t.columns if not (c.startswith("_") and c.endswith("_ok"))]
-    return t.select(
-        *keep, reason.alias("reason"), *[to_money(F.col(c)).alias(f"m_{c}") for c in AMOUNT_COLUMNS]
+    keep = [f"`{c}`" for c in t.columns if not (c.startswith("_") and c.endswith("_ok"))]
+    return t.selectExpr(
+        *keep, f"{reason} AS reason", *[f"{to_money_sql(c)} AS m_{c}" for c in AMOUNT_COLUMNS]
     )
 
 
 def fact_rows(classified: DataFrame) -> DataFrame:
     """Accepted rows in the fact layout."""
-    return classified.where(F.col("reason").isNull()).select(
-        F.col("vendorid").try_cast("int").alias("id_vendor"),
-        F.col("pickup_key").try_cast("int").alias("id_time_pickup"),
-        F.col("dropoff_key").try_cast("int").alias("id_time_dropoff"),
-        F.col("pulocationid").try_cast("int").alias("id_zone_pickup"),
-        F.col("dolocationid").try_cast("int").alias("id_zone_dropoff"),
-        F.col("payment_type").try_cast("int").alias("id_payment_type"),
-        *[F.col(f"m_{c}").alias(c) for c in AMOUNT_COLUMNS],
-        F.col("source_month"),
-    ).select(*FACT_COLUMNS)
+    keys = [
+        ("vendorid", "id_vendor"),
+        ("pickup_key", "id_time_pickup"),
+        ("dropoff_key", "id_time_dropoff"),
+        ("pulocationid", "id_zone_pickup"),
+        ("dolocationid", "id_zone_dropoff"),
+        ("payment_type", "id_payment_type"),
+    ]
+    return classified.where("reason IS NULL").selectExpr(
+        *[f"try_cast({src} AS INT) AS {dst}" for src, dst in keys],
+        *[f"m_{c} AS {c}" for c in AMOUNT_COLUMNS],
+        "source_month",
+    )
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

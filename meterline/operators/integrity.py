@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.money import money_problem
+from meterline.functions.money import money_problem, money_problem_sql
 from meterline.functions.timekeys import epoch_second, in_key_range, month_start
 from meterline.operators.sizing import broadcast_if_small, hint, is_small
 from meterline.schemas import AMOUNT_COLUMNS, TRIP_FILE_COLUMNS
@@ -34,21 +34,21 @@ def amount_rejects(rows: DataFrame) -> DataFrame:
     filtered on a cheap predicate before the nine amounts are unpivoted, so only offending
     rows are expanded.
     """
-    bad = reduce(lambda a, b: a | b, [money_problem(F.col(c)).isNotNull() for c in AMOUNT_COLUMNS])
+    bad = reduce(lambda a, b: a | b, [F.expr(f"({money_problem_sql(c)}) IS NOT NULL") for c in AMOUNT_COLUMNS])
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in AMOUNT_COLUMNS]
     )
     exploded = rows.where(bad).select("source_file", F.explode(pairs).alias("a"))
     flat = exploded.select("source_file", "a.column_name", "a.raw_value")
-    return flat.select("*", money_problem(F.col("raw_value")).alias("problem")).where(F.col("problem").isNotNull())
+    return flat.select("*", money_problem("raw_value").alias("problem")).where(F.col("problem").isNotNull())
 
 
 def _role_values(rows: DataFrame) -> DataFrame:
     """Each candidate row's six key values as (key_column, value) pairs, plus source_file."""
     values = {
         "id_vendor": F.col("vendorid").cast("bigint"),
-        "id_time_pickup": epoch_second(F.col("tpep_pickup_datetime")),
-        "id_time_dropoff": epoch_second(F.col("tpep_dropoff_datetime")),
+        "id_time_pickup": epoch_second("tpep_pickup_datetime"),
+        "id_time_dropoff": epoch_second("tpep_dropoff_datetime"),
         "id_zone_pickup": F.col("pulocationid").cast("bigint"),
         "id_zone_dropoff": F.col("dolocationid").cast("bigint"),
         "id_payment_type": F.col("payment_type").cast("bigint"),
@@ -81,7 +81,7 @@ def orphan_rows(rows: DataFrame, vendors: DataFrame, zones: DataFrame, payments:
     other = other.where(F.col("_member").isNull()).drop("_member")
     timed = pairs.where(time_roles)
     if times is None:
-        timed = timed.where(F.col("value").isNull() | ~in_key_range(F.col("value")))
+        timed = timed.where(F.col("value").isNull() | ~in_key_range("value"))
     else:
         keys = times.select(F.col("id_time").cast("bigint").alias("value")).distinct()
         timed = timed.join(keys, "value", "left_anti").select("source_file", "key_column", "value")
@@ -137,7 +137,7 @@ def load_reconciliation(warehouse: DataFrame, fact: DataFrame, rejected: DataFra
 
 def source_month_mismatch(rows: DataFrame) -> DataFrame:
     """Per (file month, pickup month) pair that differ: rows, earliest and latest pickup."""
-    pickup_month = month_start(F.col("tpep_pickup_datetime"))
+    pickup_month = month_start("tpep_pickup_datetime")
     return (
         rows.select("source_month", pickup_month.alias("pickup_month"), "tpep_pickup_datetime")
         .where(~F.col("source_month").eqNullSafe(F.col("pickup_month")))

@@ -22,7 +22,7 @@ def approx_distinct_seconds(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
         "source_month",
         F.explode(F.array(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))).alias("ts"),
     ).where(F.col("ts").isNotNull())
-    keys = instants.select("source_month", epoch_second(F.col("ts")).alias("k")).where(in_key_range(F.col("k")))
+    keys = instants.select("source_month", epoch_second("ts").alias("k")).where(in_key_range("k"))
     return keys.groupBy("source_month").agg(
         F.approx_count_distinct("k", rsd).cast("bigint").alias("distinct_seconds_estimate")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS, decode_payment, decode_vendor
-from meterline.functions.timekeys import iso_weekday, second_start
+from meterline.functions.timekeys import calendar_parts_sql, iso_weekday_sql, second_start_sql
 from meterline.operators.sizing import broadcast_if_small, hint, is_small
 from meterline.schemas import STAR_COLUMNS
 
@@ -37,14 +37,11 @@ def star_join(
     f = fact
 
     if times is None:
-        pickup = second_start(F.col("id_time_pickup"))
-        f = f.select(
+        parts = calendar_parts_sql(second_start_sql("id_time_pickup"))
+        f = f.selectExpr(
             "*",
-            F.month(pickup).alias("month"),
-            F.weekofyear(pickup).alias("week"),
-            F.dayofmonth(pickup).alias("day"),
-            F.hour(pickup).alias("hour"),
-            iso_weekday(pickup).alias("weekday"),
+            *[f"{parts[c]} AS {c}" for c in ("month", "week", "day", "hour")],
+            f"{iso_weekday_sql(second_start_sql('id_time_pickup'))} AS weekday",
         )
     else:
         tp = times.select(
@@ -59,7 +56,7 @@ def star_join(
         f = f.join(tp, F.col("id_time_pickup") == F.col("_tp_key"), "inner")
         f = f.join(td, F.col("id_time_dropoff") == F.col("_td_key"), "inner")
         parts = {c: F.coalesce(F.col(f"_tp_{c}"), F.col(f"_td_{c}")) for c in ("month", "week", "day", "hour")}
-        weekday = iso_weekday(F.make_date(F.col("_tp_year"), parts["month"], parts["day"]))
+        weekday = F.expr(iso_weekday_sql("make_date(_tp_year, coalesce(_tp_month, _td_month), coalesce(_tp_day, _td_day))"))
         f = f.select("*", *[v.alias(c) for c, v in parts.items()], weekday.alias("weekday"))
 
     if vendors is None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.files import base_name, is_parquet_name, month_of_file
+from meterline.functions.files import base_name, is_parquet_name, month_of_file, month_of_file_sql
 from meterline.schemas import TRIP_FILE_SCHEMA, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
@@ -33,15 +33,14 @@ def to_warehouse_rows(trips: DataFrame) -> DataFrame:
     """
     trips = lowercase_columns(trips)
     present = set(trips.columns)
-    cols = []
+    exprs = []
     for field in WAREHOUSE_SCHEMA.fields:
         if field.name == "source_month":
             continue
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return trips.select(*cols).withColumn("source_month", month_of_file(F.col("source_file")))
+        source = f"`{field.name}`" if field.name in present else "NULL"
+        exprs.append(f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}")
+    exprs.append(f"{month_of_file_sql('source_file')} AS source_month")
+    return trips.selectExpr(*exprs)
 
 
 def read_lake(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
@@ -67,7 +66,7 @@ def listed_trip_files(listing: DataFrame) -> DataFrame:
         .withColumn("file_name", base_name(F.col("file_key")))
         .where(is_parquet_name(F.col("file_name")))
         .distinct()
-        .withColumn("source_month", month_of_file(F.col("file_name")))
+        .withColumn("source_month", month_of_file("file_name"))
     )
 
 
