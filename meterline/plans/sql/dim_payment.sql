@@ -1,0 +1 @@
+SELECT * FROM (VALUES (0, 'Voided trip'), (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown')) AS p(id_payment_type, payment_method)
