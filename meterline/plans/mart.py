@@ -194,16 +194,23 @@ def write_mart(spark: SparkSession, build: MartBuild, root: str, strict: bool =
 
 
 def build_summary(spark: SparkSession, root: str, build: MartBuild) -> DataFrame:
-    """Row counts of the written tables and the rejects of this build."""
+    """Row counts of the written tables and the rejects of this build, as one lazy union of
+    aggregates (a single job when it is read)."""
     written = read_mart(spark, root)
-    excluded = build.excluded_seconds.count()
-    quarantine = read_or_empty(spark, table_path(root, QUARANTINE), QUARANTINE_SCHEMA)
-    rejected = {"dimension_time": excluded, "fact_yellow_taxi": quarantine.count()}
-    counts = []
+    rejected = {
+        "dimension_time": build.excluded_seconds,
+        "fact_yellow_taxi": quarantine_of(spark, root),
+    }
+    parts = []
     for table, frame in written.tables().items():
-        n = frame.count() if frame is not None else 0
-        counts.append((table, n, rejected.get(table, 0)))
-    return spark.createDataFrame(counts, "table_name string, rows bigint, rejected bigint")
+        rows = frame.agg(F.count(F.lit(1)).alias("rows")) if frame is not None else spark.range(1).select(F.lit(0).alias("rows"))
+        gone = rejected.get(table)
+        bad = gone.agg(F.count(F.lit(1)).alias("rejected")) if gone is not None else spark.range(1).select(F.lit(0).alias("rejected"))
+        parts.append(rows.crossJoin(bad).select(F.lit(table).alias("table_name"), F.col("rows").cast("bigint"), F.col("rejected").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:

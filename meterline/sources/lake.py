@@ -12,12 +12,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.files import base_name, is_parquet_name, month_of_file, month_of_file_sql
 from meterline.schemas import TRIP_FILE_SCHEMA, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
+# Files are read with integer columns widened to bigint (Parquet readers widen int to long
+# but never narrow), then cast to the warehouse types.
+READ_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.IntegerType) else f.dataType, True)
+        for f in TRIP_FILE_SCHEMA.fields
+    ]
+)
+
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its lower-case name."""
@@ -50,7 +60,7 @@ def read_lake(spark: SparkSession, root: str, skip_unreadable: bool = False) ->
     unreadable file fails the read; with ``skip_unreadable`` it is skipped.
     """
     reader = (
-        spark.read.schema(TRIP_FILE_SCHEMA)
+        spark.read.schema(READ_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", PARQUET_GLOB)
         .option("ignoreCorruptFiles", "true" if skip_unreadable else "false")

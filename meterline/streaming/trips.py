@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.timekeys import second_start_sql
 from meterline.operators.dimensions import insert_if_absent, time_dimension, vendor_dimension
 from meterline.operators.fact import classify_trips, fact_rows, rejected_rows
-from meterline.schemas import TRIP_FILE_SCHEMA, WAREHOUSE_COLUMNS
-from meterline.sources.lake import PARQUET_GLOB, to_warehouse_rows
+from meterline.schemas import WAREHOUSE_COLUMNS
+from meterline.sources.lake import PARQUET_GLOB, READ_SCHEMA, to_warehouse_rows
 from meterline.sources.warehouse import append_partitioned, read_if_exists
 
 REVENUE = "decimal(20,2)"
@@ -34,7 +34,7 @@ REVENUE = "decimal(20,2)"
 def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Warehouse rows of Parquet trip files landing under ``landing``."""
     raw = (
-        spark.readStream.schema(TRIP_FILE_SCHEMA)
+        spark.readStream.schema(READ_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", PARQUET_GLOB)
         .option("maxFilesPerTrigger", str(files_per_batch))
