@@ -203,14 +203,23 @@ def build_summary(spark: SparkSession, root: str, build: MartBuild) -> DataFrame
     }
     parts = []
     for table, frame in written.tables().items():
-        rows = frame.agg(F.count(F.lit(1)).alias("rows")) if frame is not None else spark.range(1).select(F.lit(0).alias("rows"))
+        if frame is not None:
+            parts.append(frame.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table_name"), "rows", F.lit(0).cast("bigint").alias("rejected")
+            ))
+        else:
+            parts.append(spark.createDataFrame([(table, 0, 0)], "table_name string, rows bigint, rejected bigint"))
         gone = rejected.get(table)
-        bad = gone.agg(F.count(F.lit(1)).alias("rejected")) if gone is not None else spark.range(1).select(F.lit(0).alias("rejected"))
-        parts.append(rows.crossJoin(bad).select(F.lit(table).alias("table_name"), F.col("rows").cast("bigint"), F.col("rejected").cast("bigint")))
+        if gone is not None:
+            parts.append(gone.agg(F.count(F.lit(1)).alias("rejected")).select(
+                F.lit(table).alias("table_name"), F.lit(0).cast("bigint").alias("rows"), "rejected"
+            ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("rejected").cast("bigint").alias("rejected")
+    )
 
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:
