@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRIP_FILE_MONTH_PATTERN = "yellow_tripdata_([0-9]{4}-[0-9]{2})"
-
-
 def base_name(key: Column) -> Column:
     """The last path segment of an object key."""
     return F.regexp_extract(key, r"([^/]*)$", 1)
@@ -22,10 +19,18 @@ def is_parquet_name(name: Column) -> Column:
     return F.lower(name).endswith(F.lit(".parquet"))
 
 
+TRIP_FILE_PREFIX = "yellow_tripdata_"
+
+
 def month_of_file_sql(name: str) -> str:
-    """First day of the month named after 'yellow_tripdata_' in a file name, else NULL."""
-    ym = f"regexp_extract({name}, '{TRIP_FILE_MONTH_PATTERN}', 1)"
-    return f"CASE WHEN {ym} != '' THEN try_to_date(concat({ym}, '-01'), 'yyyy-MM-dd') END"
+    """First day of the month named after 'yellow_tripdata_' in a file name, else NULL.
+
+    It runs once per warehouse row, so it uses plain string functions instead of a regular
+    expression: the seven characters after the prefix must parse strictly as yyyy-MM.
+    """
+    at = f"instr({name}, '{TRIP_FILE_PREFIX}')"
+    ym = f"substr({name}, {at} + {len(TRIP_FILE_PREFIX)}, 7)"
+    return f"CASE WHEN {at} > 0 THEN try_to_date(concat({ym}, '-01'), 'yyyy-MM-dd') END"
 
 
 def month_of_file(name: str) -> Column:

@@ -135,24 +135,34 @@ def trips_by_hour(star: DataFrame) -> DataFrame:
     return counts.select("hour", hour_label(F.col("hour")).alias("hour_label"), "trips").orderBy("hour")
 
 
-def _breakdown_counts(star: DataFrame, keys: dict[str, object]) -> DataFrame:
-    """Counts of several one-key breakdowns in one pass (grouping sets): breakdown, value, trips.
+def _breakdown_counts(star: DataFrame, keys: dict[str, object], with_totals: bool = False) -> DataFrame:
+    """Counts of several one-key breakdowns in one pass (grouping sets): breakdown, value,
+    trips (and the sum and count of non-NULL totals when ``with_totals``).
 
-    One scan and one shuffle serve every breakdown instead of one job per breakdown.
+    One scan, one partially aggregated shuffle and one projection serve every breakdown:
+    each grouped row is labelled by its grouping id instead of filtering the result once
+    per breakdown.
     """
     names = list(keys)
-    keyed = star.select(*[F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for n, c in keys.items()])
-    grouped = keyed.groupingSets([[n] for n in names], *names).agg(
-        F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("_gid")
+    n = len(names)
+    keyed = star.select(
+        *[F.col(c).alias(k) if isinstance(c, str) else c.alias(k) for k, c in keys.items()], "total_amount"
+    )
+    aggs = [F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("_gid")]
+    if with_totals:
+        aggs += [F.sum("total_amount").alias("total_sum"), F.count("total_amount").alias("total_n")]
+    grouped = keyed.groupingSets([[k] for k in names], *names).agg(*aggs)
+    gid = {k: (1 << n) - 1 - (1 << (n - 1 - i)) for i, k in enumerate(names)}
+    breakdown = None
+    value = None
+    for k in names:
+        hit = F.col("_gid") == gid[k]
+        breakdown = F.when(hit, F.lit(k)) if breakdown is None else breakdown.when(hit, F.lit(k))
+        value = F.when(hit, F.col(k).cast("string")) if value is None else value.when(hit, F.col(k).cast("string"))
+    extra = ["total_sum", "total_n"] if with_totals else []
+    return grouped.select(breakdown.alias("breakdown"), value.alias("value"), "trips", *extra).where(
+        F.col("value").isNotNull()
     )
-    rows = None
-    for i, n in enumerate(names):
-        gid = (1 << len(names)) - 1 - (1 << (len(names) - 1 - i))
-        part = grouped.where((F.col("_gid") == gid) & F.col(n).isNotNull()).select(
-            F.lit(n).alias("breakdown"), F.col(n).cast("string").alias("value"), "trips"
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
 
 
 def dashboard_time_breakdowns(star: DataFrame) -> DataFrame:
@@ -189,12 +199,15 @@ def peak_values(star: DataFrame) -> DataFrame:
         "dropoff_zone": F.col("zone_dropoff"),
         "vendor_trips": F.col("vendor_name"),
     }
-    counts = _breakdown_counts(star, keys)
+    counts = _breakdown_counts(star, keys, with_totals=True)
     count_peaks = counts.groupBy("breakdown").agg(F.max("trips").cast("double").alias("peak"))
-    means = vendor_mean_amount(star).agg(F.max(F.col("mean_text").cast("decimal(38,2)")).cast("double").alias("peak"))
-    found = count_peaks.unionByName(means.select(F.lit("vendor_mean_amount").alias("breakdown"), "peak"))
+    vendor_means = counts.where((F.col("breakdown") == "vendor_trips") & (F.col("total_n") > 0)).select(
+        two_decimals_half_up(F.col("total_sum") / F.col("total_n").cast("decimal(20,0)")).alias("mean_text")
+    )
+    mean_peak = vendor_means.agg(F.max(F.col("mean_text").cast("decimal(38,2)")).cast("double").alias("peak"))
+    found = count_peaks.unionByName(mean_peak.select(F.lit("vendor_mean_amount").alias("breakdown"), "peak"))
     spark = star.sparkSession
-    expected = spark.createDataFrame([(n,) for n in list(keys) + ["vendor_mean_amount"]], "breakdown string")
+    expected = spark.createDataFrame([(k,) for k in list(keys) + ["vendor_mean_amount"]], "breakdown string")
     return expected.join(found, "breakdown", "left")
 
 

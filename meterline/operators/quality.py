@@ -189,19 +189,24 @@ def duplicate_metrics(df: DataFrame, table: str, columns: list[str]) -> DataFram
     grouped = df.groupingSets([[c] for c in columns], *columns).agg(
         F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid")
     )
-    parts = []
+    name = None
+    key = None
     for i, c in enumerate(columns):
-        gid = (1 << n) - 1 - (1 << (n - 1 - i))
-        repeated = grouped.where((F.col("_gid") == gid) & F.col(c).isNotNull() & (F.col("_rows") > 1))
-        parts.append(
-            repeated.agg(F.count(F.lit(1)).cast("bigint").alias("metric_value")).select(
-                F.lit(table).alias("table_name"),
-                F.lit("duplicate_count").alias("check_type"),
-                F.lit(c).alias("column_name"),
-                "metric_value",
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        hit = F.col("_gid") == (1 << n) - 1 - (1 << (n - 1 - i))
+        name = F.when(hit, F.lit(c)) if name is None else name.when(hit, F.lit(c))
+        key = F.when(hit, F.col(c).cast("string")) if key is None else key.when(hit, F.col(c).cast("string"))
+    repeated = grouped.select(name.alias("column_name"), key.alias("_key"), "_rows").where(
+        F.col("_key").isNotNull() & (F.col("_rows") > 1)
+    )
+    found = repeated.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("metric_value"))
+    spark = df.sparkSession
+    wanted = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    return wanted.join(found, "column_name", "left").select(
+        F.lit(table).alias("table_name"),
+        F.lit("duplicate_count").alias("check_type"),
+        "column_name",
+        F.coalesce(F.col("metric_value"), F.lit(0)).cast("bigint").alias("metric_value"),
+    )
 
 
 def run_suite(spark: SparkSession, tables: dict[str, DataFrame | None], checks: list[Check] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from meterline.plans.mart import (
     write_mart,
 )
 from meterline.schemas import FACT_COLUMNS
-from meterline.session import run_folder
+from meterline.session import ensure_checkpoint_dir, run_folder
 from meterline.sources.lake import files_without_rows, lake_rows
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import append_partitioned, overwrite_table, read_if_exists, replace_partitions
@@ -234,6 +234,7 @@ def monthly_trip_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 def backfill_months(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BACKFILL_AS_OF) -> DataFrame:
     """Load this year's published months not held yet; one summary row per loaded month."""
+    ensure_checkpoint_dir(spark)
     lst, rows, log = listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir)
     chosen = lakeops.backfill_months(lst, rows, log, as_of).checkpoint()
     files = lakeops.backfill_files(lst, rows, log, as_of)
@@ -243,6 +244,7 @@ def backfill_months(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_BAC
 
 def latest_month_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_LATEST_AS_OF) -> DataFrame:
     """Load the not-yet-loaded files of the newest published month before as_of's month."""
+    ensure_checkpoint_dir(spark)
     lst, rows, log = listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir)
     chosen = lakeops.latest_month(lst, rows, log, as_of).checkpoint()
     files = lakeops.latest_month_files(lst, rows, log, as_of)
@@ -355,6 +357,7 @@ def dimension_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'dimension_insert_if_absent')}/dimension_time"
     append_partitioned(dimensions.time_dimension(lakeops.rows_of_files(rows, log)), path, partition_by=None)
     fresh = dimensions.insert_if_absent(spark.read.parquet(path), dimensions.time_dimension(rows), "id_time")
+    ensure_checkpoint_dir(spark)
     fresh = fresh.checkpoint()
     append_partitioned(fresh, path, partition_by=None)
     return fresh
@@ -422,6 +425,7 @@ def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     root = written_mart(spark, data_dir)
     mart = read_mart(spark, root)
     requests = read_table(spark, data_dir, "deletion_requests")
+    ensure_checkpoint_dir(spark)
     outcomes = integrity.payment_deletions(mart.fact, mart.payment, requests).checkpoint()
     out = run_folder(spark, "after_payment_delete")
     integrity.blocking_trips(mart.fact, outcomes).write.mode("overwrite").parquet(f"{out}/blocking_trips")
@@ -438,9 +442,12 @@ def _declared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart, then run the 36-check suite on the written tables (after the gate)."""
-    tables = read_mart(spark, written_mart(spark, data_dir)).tables()
-    return quality.run_suite(spark, tables)
+    """Build the mart, run the 36-check suite on the written tables (after the gate) and
+    store the report as a table."""
+    root = written_mart(spark, data_dir)
+    report_path = f"{root}/quality_report"
+    overwrite_table(quality.run_suite(spark, read_mart(spark, root).tables()), report_path)
+    return spark.read.parquet(report_path)
 
 
 def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:

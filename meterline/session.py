@@ -45,11 +45,17 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
         root = tempfile.mkdtemp(prefix="meterline-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared root."""
+    shared_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/meterline/{job}-{uuid.uuid4().hex[:12]}"
