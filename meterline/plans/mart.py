@@ -8,6 +8,7 @@ replaced) and the quarantined rows with their reason. ``read_mart`` opens a writ
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -182,17 +183,30 @@ def write_mart(spark: SparkSession, build: MartBuild, root: str, strict: bool =
         "dimension_time": m.time,
         "dimension_zone": m.zone,
     }
-    for table, frame in dims.items():
+    def write_dimension(table: str) -> None:
         path = table_path(root, table)
-        existing = read_if_exists(spark, path)
-        fresh = insert_if_absent(existing, frame, DIMENSION_KEYS[table])
+        fresh = insert_if_absent(read_if_exists(spark, path), dims[table], DIMENSION_KEYS[table])
         append_partitioned(fresh, path, partition_by=None)
 
-    replace_partitions(m.fact, table_path(root, "fact_yellow_taxi"))
-    replace_partitions(build.rejected, table_path(root, QUARANTINE))
+    # Independent writes run as concurrent Spark jobs; every dimension is written before
+    # the fact starts.
+    run_concurrently([lambda t=t: write_dimension(t) for t in dims])
+    run_concurrently(
+        [
+            lambda: replace_partitions(m.fact, table_path(root, "fact_yellow_taxi")),
+            lambda: replace_partitions(build.rejected, table_path(root, QUARANTINE)),
+        ]
+    )
     return build_summary(spark, root, build)
 
 
+def run_concurrently(actions: list) -> None:
+    """Run Spark actions from parallel driver threads and wait for all; re-raise a failure."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def build_summary(spark: SparkSession, root: str, build: MartBuild) -> DataFrame:
     """Row counts of the written tables and the rejects of this build, as one lazy union of
     aggregates (a single job when it is read)."""
