@@ -45,8 +45,12 @@ REJECT_REASONS = [
 ]
 
 
-def _membership(rows: DataFrame, dim: DataFrame, dim_key: str, row_key: Column, flag: str, small: bool) -> DataFrame:
-    """Left-join a flag column that is true when ``row_key`` is a key of ``dim``."""
+def key_membership(rows: DataFrame, dim: DataFrame, dim_key: str, row_key: Column, flag: str, small: bool) -> DataFrame:
+    """Left-join a flag column that is true when ``row_key`` is a key of ``dim``.
+
+    The dimension's keys are de-duplicated first, so the join never multiplies rows; with
+    ``small`` (a size check already passed) they are broadcast.
+    """
     keys = (
         dim.where(F.col(dim_key).isNotNull())
         .select(F.col(dim_key).alias(f"{flag}_key"))
@@ -77,18 +81,18 @@ def classify_trips(
         f"{epoch_second_sql('tpep_pickup_datetime')} AS pickup_key",
         f"{epoch_second_sql('tpep_dropoff_datetime')} AS dropoff_key",
     )
-    t = _membership(t, zones, "id_zone", F.col("pulocationid"), "_pu_ok", small=zones_small)
-    t = _membership(t, zones, "id_zone", F.col("dolocationid"), "_do_ok", small=zones_small)
+    t = key_membership(t, zones, "id_zone", F.col("pulocationid"), "_pu_ok", small=zones_small)
+    t = key_membership(t, zones, "id_zone", F.col("dolocationid"), "_do_ok", small=zones_small)
 
     if vendors is not None:
-        t = _membership(t, vendors, "id_vendor", F.col("vendorid"), "_vendor_ok", small=is_small(vendors))
+        t = key_membership(t, vendors, "id_vendor", F.col("vendorid"), "_vendor_ok", small=is_small(vendors))
         vendor_missing = "_vendor_ok IS NULL"
     else:
         vendor_missing = "false"
 
     if times is not None:
-        t = _membership(t, times, "id_time", F.col("pickup_key"), "_pt_ok", small=False)
-        t = _membership(t, times, "id_time", F.col("dropoff_key"), "_dt_ok", small=False)
+        t = key_membership(t, times, "id_time", F.col("pickup_key"), "_pt_ok", small=False)
+        t = key_membership(t, times, "id_time", F.col("dropoff_key"), "_dt_ok", small=False)
         pickup_bad = "_pt_ok IS NULL"
         dropoff_bad = "_dt_ok IS NULL"
     else:
@@ -96,7 +100,7 @@ def classify_trips(
         dropoff_bad = f"dropoff_key IS NULL OR NOT {in_key_range_sql('dropoff_key')}"
 
     if payments is not None:
-        t = _membership(t, payments, "id_payment_type", F.col("payment_type"), "_pay_ok", small=is_small(payments))
+        t = key_membership(t, payments, "id_payment_type", F.col("payment_type"), "_pay_ok", small=is_small(payments))
         payment_bad = "_pay_ok IS NULL"
     else:
         codes = ", ".join(str(code) for code, _ in PAYMENT_METHODS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.money import money_problem, money_problem_sql
 from meterline.functions.timekeys import epoch_second, in_key_range, month_start
+from meterline.operators.fact import key_membership
 from meterline.operators.sizing import broadcast_if_small, hint, is_small
 from meterline.schemas import AMOUNT_COLUMNS, TRIP_FILE_COLUMNS
 
@@ -43,49 +44,54 @@ def amount_rejects(rows: DataFrame) -> DataFrame:
     return flat.select("*", money_problem("raw_value").alias("problem")).where(F.col("problem").isNotNull())
 
 
-def _role_values(rows: DataFrame) -> DataFrame:
-    """Each candidate row's six key values as (key_column, value) pairs, plus source_file."""
-    values = {
-        "id_vendor": F.col("vendorid").cast("bigint"),
-        "id_time_pickup": epoch_second("tpep_pickup_datetime"),
-        "id_time_dropoff": epoch_second("tpep_dropoff_datetime"),
-        "id_zone_pickup": F.col("pulocationid").cast("bigint"),
-        "id_zone_dropoff": F.col("dolocationid").cast("bigint"),
-        "id_payment_type": F.col("payment_type").cast("bigint"),
-    }
-    pairs = F.array(*[F.struct(F.lit(k).alias("key_column"), v.alias("value")) for k, v in values.items()])
-    return rows.select("source_file", F.explode(pairs).alias("p")).select("source_file", "p.key_column", "p.value")
-
-
 def orphan_rows(rows: DataFrame, vendors: DataFrame, zones: DataFrame, payments: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Candidate fact rows whose key is NULL or missing from its dimension, one row per role.
 
-    Columns: key_column, value, source_file. Vendor, zone and payment keys are checked by a
-    broadcast join after a size check. Time keys are checked against ``times`` by a shuffle
-    join when it is given; otherwise the time dimension is the one built from these same
-    rows, whose members are exactly the in-range seconds.
+    Columns: source_file, key_column, value. Membership is flagged per row with left joins
+    (vendor, zone and payment keys broadcast after a size check; time keys joined against
+    ``times`` when given, otherwise the time dimension is the one built from these same
+    rows, whose members are exactly the in-range seconds). Only the roles a row fails are
+    unpivoted, so clean rows never multiply.
     """
-    pairs = _role_values(rows)
-    members = []
-    for role, dim, key in (
-        ("id_vendor", vendors, "id_vendor"),
-        ("id_zone_pickup", zones, "id_zone"),
-        ("id_zone_dropoff", zones, "id_zone"),
-        ("id_payment_type", payments, "id_payment_type"),
-    ):
-        members.append(dim.select(F.lit(role).alias("key_column"), F.col(key).cast("bigint").alias("value")))
-    small = reduce(lambda a, b: a.unionByName(b), members).where(F.col("value").isNotNull()).distinct()
-    small = small.select("key_column", "value", F.lit(True).alias("_member"))
-    time_roles = F.col("key_column").isin("id_time_pickup", "id_time_dropoff")
-    other = pairs.where(~time_roles).join(broadcast_if_small(small), ["key_column", "value"], "left")
-    other = other.where(F.col("_member").isNull()).drop("_member")
-    timed = pairs.where(time_roles)
+    t = rows.select(
+        "source_file",
+        F.col("vendorid").cast("bigint").alias("v_vendor"),
+        epoch_second("tpep_pickup_datetime").alias("v_tp"),
+        epoch_second("tpep_dropoff_datetime").alias("v_td"),
+        F.col("pulocationid").cast("bigint").alias("v_pu"),
+        F.col("dolocationid").cast("bigint").alias("v_do"),
+        F.col("payment_type").cast("bigint").alias("v_pay"),
+    )
+    zones_small = is_small(zones)
+    t = key_membership(t, vendors, "id_vendor", F.col("v_vendor"), "_vendor_ok", small=is_small(vendors))
+    t = key_membership(t, zones, "id_zone", F.col("v_pu"), "_pu_ok", small=zones_small)
+    t = key_membership(t, zones, "id_zone", F.col("v_do"), "_do_ok", small=zones_small)
+    t = key_membership(t, payments, "id_payment_type", F.col("v_pay"), "_pay_ok", small=is_small(payments))
     if times is None:
-        timed = timed.where(F.col("value").isNull() | ~in_key_range("value"))
+        tp_bad = F.col("v_tp").isNull() | ~in_key_range("v_tp")
+        td_bad = F.col("v_td").isNull() | ~in_key_range("v_td")
     else:
-        keys = times.select(F.col("id_time").cast("bigint").alias("value")).distinct()
-        timed = timed.join(keys, "value", "left_anti").select("source_file", "key_column", "value")
-    return other.unionByName(timed)
+        t = key_membership(t, times, "id_time", F.col("v_tp"), "_tp_ok", small=False)
+        t = key_membership(t, times, "id_time", F.col("v_td"), "_td_ok", small=False)
+        tp_bad, td_bad = F.col("_tp_ok").isNull(), F.col("_td_ok").isNull()
+    roles = [
+        ("id_vendor", "v_vendor", F.col("_vendor_ok").isNull()),
+        ("id_time_pickup", "v_tp", tp_bad),
+        ("id_time_dropoff", "v_td", td_bad),
+        ("id_zone_pickup", "v_pu", F.col("_pu_ok").isNull()),
+        ("id_zone_dropoff", "v_do", F.col("_do_ok").isNull()),
+        ("id_payment_type", "v_pay", F.col("_pay_ok").isNull()),
+    ]
+    failed = F.filter(
+        F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(v).alias("value"), bad.alias("bad")) for k, v, bad in roles]),
+        lambda r: r["bad"],
+    )
+    any_bad = reduce(lambda a, b: a | b, [bad for _, _, bad in roles])
+    return (
+        t.where(any_bad)
+        .select("source_file", F.explode(failed).alias("r"))
+        .select("source_file", F.col("r.key_column").alias("key_column"), F.col("r.value").alias("value"))
+    )
 
 
 def foreign_key_check(orphans: DataFrame) -> DataFrame:
@@ -152,12 +158,28 @@ def source_month_mismatch(rows: DataFrame) -> DataFrame:
 
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Per file with copies: distinct_repeated (distinct rows occurring more than once) and
-    extra_rows (rows beyond the first of each group). Copies equal on every column, NULL
-    equal to NULL and NaN to NaN. Identical rows combine in the map-side partial
-    aggregation, so even a group holding a large share of the rows moves as one row per task.
+    extra_rows (rows beyond the first of each group). Copies are equal on every column, NULL
+    equal to NULL and NaN to NaN; nothing is removed.
+
+    Two phases keep the shuffle small: first only (source_file, 64-bit hash of the row) is
+    shuffled to find hashes that repeat; then only rows with such a hash are grouped on all
+    columns, which is exact (a hash collision merely adds a candidate that the exact
+    grouping separates again). Identical rows combine in map-side partial aggregation, so a
+    group of copies holding a large share of the rows moves as one row per task.
     """
     cols = ["source_file"] + TRIP_FILE_COLUMNS
-    groups = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    doubles = {f.name for f in trips.schema.fields if f.dataType.typeName() in ("double", "float")}
+    # adding 0.0 turns -0.0 into 0.0, which grouping treats as equal
+    hashed_cols = [(F.col(c) + F.lit(0.0)) if c in doubles else F.col(c) for c in cols]
+    with_hash = trips.select(*cols, F.xxhash64(*hashed_cols).alias("_row_hash"))
+    repeated = (
+        with_hash.groupBy("source_file", "_row_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("source_file", "_row_hash")
+    )
+    candidates = with_hash.join(broadcast_if_small(repeated), ["source_file", "_row_hash"], "left_semi")
+    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("distinct_repeated"), F.sum(F.col("copies") - 1).cast("bigint").alias("extra_rows")
     )

@@ -216,3 +216,16 @@ def test_distinct_keys_count_null_once(spark):
     got = {r.key_column: r.distinct_values for r in integrity.distinct_keys(rows).collect()}
     assert got["vendorid"] == 2
     assert got["tpep_pickup_datetime"] == 1
+
+
+def test_copies_compare_nan_and_signed_zero_as_equal(spark):
+    rows = trips_df(
+        spark,
+        [
+            trip(fare_amount=float("nan"), tip_amount=0.0),
+            trip(fare_amount=float("nan"), tip_amount=-0.0),
+            trip(fare_amount=1.0),
+        ],
+    ).drop("source_month")
+    got = [(r.distinct_repeated, r.extra_rows) for r in integrity.duplicate_trip_rows(rows).collect()]
+    assert got == [(1, 1)]
