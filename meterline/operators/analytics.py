@@ -200,15 +200,23 @@ def peak_values(star: DataFrame) -> DataFrame:
         "vendor_trips": F.col("vendor_name"),
     }
     counts = _breakdown_counts(star, keys, with_totals=True)
-    count_peaks = counts.groupBy("breakdown").agg(F.max("trips").cast("double").alias("peak"))
-    vendor_means = counts.where((F.col("breakdown") == "vendor_trips") & (F.col("total_n") > 0)).select(
-        two_decimals_half_up(F.col("total_sum") / F.col("total_n").cast("decimal(20,0)")).alias("mean_text")
+    mean = F.round(F.col("total_sum") / F.col("total_n").cast("decimal(20,0)"), 2)
+    vendor_mean = F.when((F.col("breakdown") == "vendor_trips") & (F.col("total_n") > 0), mean)
+    per = counts.groupBy("breakdown").agg(
+        F.max("trips").cast("double").alias("count_peak"), F.max(vendor_mean).cast("double").alias("mean_peak")
+    )
+    # one aggregation gives both peaks; the vendor breakdown's row also carries the mean peak
+    pairs = F.array(
+        F.struct(F.col("breakdown"), F.col("count_peak").alias("peak")),
+        F.struct(F.lit("vendor_mean_amount").alias("breakdown"), F.col("mean_peak").alias("peak")),
+    )
+    found = per.select(F.explode(pairs).alias("p")).select("p.breakdown", "p.peak").where(
+        (F.col("breakdown") != "vendor_mean_amount") | F.col("peak").isNotNull()
     )
-    mean_peak = vendor_means.agg(F.max(F.col("mean_text").cast("decimal(38,2)")).cast("double").alias("peak"))
-    found = count_peaks.unionByName(mean_peak.select(F.lit("vendor_mean_amount").alias("breakdown"), "peak"))
     spark = star.sparkSession
     expected = spark.createDataFrame([(k,) for k in list(keys) + ["vendor_mean_amount"]], "breakdown string")
-    return expected.join(found, "breakdown", "left")
+    # found has at most one row per breakdown name, a fixed bound
+    return expected.join(F.broadcast(found), "breakdown", "left")
 
 
 def zone_flow_matrix(fact: DataFrame) -> DataFrame:
