@@ -14,10 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meterline") -> SparkSession:
-    """A session configured for the library: UTC wall clock, adaptive execution, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "meterline") -> SparkSession:
+    """A session configured for the library: UTC wall clock, adaptive execution, no UI.
+
+    ``master=None`` keeps the master given by the launcher (spark-submit on a cluster).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
