@@ -273,3 +273,20 @@ def blocking_trips(fact: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Fact rows that block a refused payment-type deletion."""
     refused = outcomes.where(F.col("outcome") == "refused").select(F.col("id_payment_type").alias("_r"))
     return fact.join(broadcast_if_small(refused), F.col("id_payment_type") == F.col("_r"), "left_semi")
+
+
+def null_deleted_payments(fact: DataFrame, requests: DataFrame) -> DataFrame:
+    """The fact with the payment key set to NULL where its type is requested for deletion.
+
+    This is the set-NULL form of a payment deletion, for marts that allow a NULL payment
+    key; the star join's inner payment join then leaves those trips out. The default
+    ``payment_deletions`` refuses instead.
+    """
+    keys = requested_keys(requests, "payment")
+    k = broadcast_if_small(keys.select(F.col("key").alias("_gone"), F.lit(True).alias("_hit")))
+    joined = fact.join(k, F.col("id_payment_type").cast("bigint") == F.col("_gone"), "left")
+    cols = [
+        F.when(F.col("_hit"), F.lit(None).cast("int")).otherwise(F.col(c)).alias(c) if c == "id_payment_type" else F.col(c)
+        for c in fact.columns
+    ]
+    return joined.select(*cols)

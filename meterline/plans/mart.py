@@ -160,6 +160,38 @@ def read_mart(spark: SparkSession, root: str) -> Mart:
     )
 
 
+def create_mart(spark: SparkSession, root: str, database: str | None = None) -> None:
+    """Create the five typed mart tables under ``root`` where absent (the fact partitioned
+    by file month). With ``database``, also create the database and register each table in
+    the session catalog, if absent, so ``spark.table`` and catalog checks see them."""
+    for table, schema in TABLE_SCHEMAS.items():
+        path = table_path(root, table)
+        if read_if_exists(spark, path) is None:
+            empty = spark.createDataFrame([], schema)
+            if table == "fact_yellow_taxi":
+                empty.write.mode("append").partitionBy("source_month").parquet(path)
+            else:
+                empty.write.mode("append").parquet(path)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_catalog'")
+        for table, schema in TABLE_SCHEMAS.items():
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            partitioned = " PARTITIONED BY (source_month)" if table == "fact_yellow_taxi" else ""
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet{partitioned} "
+                f"LOCATION '{table_path(root, table)}'"
+            )
+            if partitioned:
+                spark.catalog.recoverPartitions(f"{database}.{table}")
+
+
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame | None]:
+    """The mart tables registered in ``database``; a table missing from the catalog is None."""
+    return {
+        t: (spark.table(f"{database}.{t}") if spark.catalog.tableExists(f"{database}.{t}") else None) for t in TABLE_SCHEMAS
+    }
+
+
 def write_mart(spark: SparkSession, build: MartBuild, root: str, strict: bool = False) -> DataFrame:
     """Validate, then write the dimensions and the fact under ``root``.
 

@@ -53,6 +53,20 @@ def to_warehouse_rows(trips: DataFrame) -> DataFrame:
     return trips.selectExpr(*exprs)
 
 
+def union_months(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of trip frames read separately (one per file or per schema group).
+
+    Each frame is aligned first (lower-case names, warehouse types, missing columns NULL),
+    so frames whose files drifted in name case, column set or numeric type (a long where a
+    double is stored) still union by name. Repeated rows stay repeated.
+    """
+    aligned = [to_warehouse_rows(f) for f in frames]
+    out = aligned[0]
+    for f in aligned[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_lake(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
     """Read every Parquet trip file under ``root`` (recursively) as warehouse rows.
 

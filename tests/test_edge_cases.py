@@ -7,6 +7,8 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from meterline.functions.money import money_problem, to_money
 from meterline.functions.timekeys import epoch_second
 from meterline.operators import analytics, dimensions, integrity, quality
@@ -229,3 +231,55 @@ def test_copies_compare_nan_and_signed_zero_as_equal(spark):
     ).drop("source_month")
     got = [(r.distinct_repeated, r.extra_rows) for r in integrity.duplicate_trip_rows(rows).collect()]
     assert got == [(1, 1)]
+
+
+def test_zone_csv_reads_unknown_markers_as_null(spark, scratch):
+    from meterline.sources.zones import read_zone_csv
+
+    path = os.path.join(scratch, "zones.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('LocationID,Borough,Zone,service_zone\n1,EWR,Newark Airport,EWR\n2,N/A,"",N/A\n3,Queens, Trailing ,Boro Zone\n')
+    got = read_zone_csv(spark, path).orderBy("locationid").collect()
+    assert (got[1].borough, got[1].zone, got[1].service_zone) == (None, None, None)
+    assert got[2].zone == " Trailing "
+
+
+def test_monthly_frames_with_drifting_types_union_by_name(spark, scratch):
+    from meterline.sources.lake import union_months
+
+    ts = pa.array([dt.datetime(2024, 1, 3, 8, 0)], pa.timestamp("us"))
+    old = os.path.join(scratch, "yellow_tripdata_2023-12.parquet")
+    new = os.path.join(scratch, "yellow_tripdata_2024-01.parquet")
+    pq.write_table(pa.table({"VendorID": pa.array([1], pa.int64()), "tpep_pickup_datetime": ts, "passenger_count": pa.array([2], pa.int64())}), old)
+    pq.write_table(pa.table({"vendorid": pa.array([2], pa.int32()), "tpep_pickup_datetime": ts, "passenger_count": [1.0], "Airport_fee": [1.75]}), new)
+    frames = [spark.read.parquet(p).withColumn("source_file", F.col("_metadata.file_name")) for p in (old, new)]
+    got = union_months(frames).orderBy("source_file").collect()
+    assert [(r.vendorid, r.passenger_count, r.airport_fee, str(r.source_month)) for r in got] == [
+        (1, 2.0, None, "2023-12-01"),
+        (2, 1.0, 1.75, "2024-01-01"),
+    ]
+
+
+def test_mart_tables_are_created_and_registered(spark, scratch):
+    from meterline.plans.mart import catalog_tables, create_mart
+
+    create_mart(spark, os.path.join(scratch, "mart"), database="mart_case")
+    tables = catalog_tables(spark, "mart_case")
+    assert all(df is not None and df.count() == 0 for df in tables.values())
+    assert [f.dataType.simpleString() for f in tables["fact_yellow_taxi"].schema.fields][-2:] == ["decimal(10,2)", "date"]
+    report = quality.run_suite(spark, tables)
+    assert report.where("check_type = 'row_count' AND outcome = 'fail'").count() == 5
+
+
+def test_set_null_option_clears_the_payment_key(spark):
+    fact = spark.createDataFrame([(1, 5), (2, 1)], "id_vendor int, id_payment_type int")
+    requests = spark.createDataFrame([(1, "payment", 5, None)], "request_id bigint, target string, key_value bigint, requested_at timestamp_ntz")
+    got = sorted((r.id_vendor, r.id_payment_type) for r in integrity.null_deleted_payments(fact, requests).collect())
+    assert got == [(1, None), (2, 1)]
+
+
+def test_text_numbers_coerce_to_null(spark):
+    from meterline.functions.numbers import to_number
+
+    df = spark.createDataFrame([("1.5",), ("abc",), (None,)], "v string")
+    assert [r[0] for r in df.select(to_number("v")).collect()] == [1.5, None, None]
