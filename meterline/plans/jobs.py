@@ -20,6 +20,8 @@ from meterline.plans.mart import (
     MartBuild,
     MartValidationError,
     build_mart,
+    catalog_tables,
+    create_mart,
     quarantine_of,
     read_mart,
     table_path,
@@ -441,18 +443,27 @@ def _declared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return declared_mart(spark, data_dir).mart.tables()
 
 
-def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart, run the 36-check suite on the written tables (after the gate) and
-    store the report as a table."""
+def registered_mart(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Build the mart under a new folder and register its tables in a new catalog database;
+    returns (folder, database)."""
     root = written_mart(spark, data_dir)
+    database = "mart_" + root.rsplit("-", 1)[-1]
+    create_mart(spark, root, database)
+    return root, database
+
+
+def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and register the mart, run the 36-check suite on the catalog's tables (only
+    when the table gate passes) and store the report as a table."""
+    root, database = registered_mart(spark, data_dir)
     report_path = f"{root}/quality_report"
-    overwrite_table(quality.run_suite(spark, read_mart(spark, root).tables()), report_path)
+    overwrite_table(quality.run_suite(spark, catalog_tables(spark, database)), report_path)
     return spark.read.parquet(report_path)
 
 
 def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_mart(spark, written_mart(spark, data_dir)).tables()
-    return quality.table_gate(spark, tables)
+    _, database = registered_mart(spark, data_dir)
+    return quality.table_gate(spark, catalog_tables(spark, database))
 
 
 def _suite_of(check_type: str) -> list:
