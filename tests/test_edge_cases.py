@@ -283,3 +283,31 @@ def test_text_numbers_coerce_to_null(spark):
 
     df = spark.createDataFrame([("1.5",), ("abc",), (None,)], "v string")
     assert [r[0] for r in df.select(to_number("v")).collect()] == [1.5, None, None]
+
+
+def test_latest_month_looks_back_into_the_previous_year(spark):
+    from meterline.operators import lakeops
+
+    # made-up listing and trip rows for the test
+    listing = spark.createDataFrame(
+        [
+            ("tripdata/2023/11/yellow_tripdata_2023-11.parquet", 10, dt.datetime(2023, 12, 10), "a" * 32),
+            ("tripdata/2023/12/yellow_tripdata_2023-12.parquet", 10, dt.datetime(2024, 2, 20), "b" * 32),
+        ],
+        "file_key string, size_bytes bigint, offered_at timestamp_ntz, etag string",
+    )
+    rows = trips_df(
+        spark,
+        [trip(source_file="yellow_tripdata_2023-11.parquet"), trip(source_file="yellow_tripdata_2023-12.parquet")],
+    )
+    loaded = spark.createDataFrame([], "file_name string, loaded_at timestamp_ntz")
+    got = lakeops.latest_month(listing, rows, loaded, "2024-01-15").collect()
+    assert [(str(r.source_month), r.files, r.trip_rows) for r in got] == [("2023-11-01", 1, 1)]
+
+
+def test_empty_input_gives_zero_counts_and_a_null_rate(spark):
+    star = spark.createDataFrame([], "total_amount decimal(10,2), vendor_name string")
+    k = analytics.dashboard_kpis(star).collect()[0]
+    assert (k.trips, k.total_revenue, k.zero_total_trips, k.cancellation_rate) == (0, Decimal("0.00"), 0, None)
+    f = analytics.formatted_kpis(analytics.dashboard_kpis(star)).collect()[0]
+    assert (f.revenue_text, f.rate_text) == ("0$", None)

@@ -129,3 +129,34 @@ def test_magnitude_overflow_test_agrees_with_the_decimal_cast(spark, value):
 
     row = spark.createDataFrame([(value,)], "x double").select(overflows("x").alias("o"), to_money("x").alias("m")).first()
     assert row.o == (row.m is None)
+
+
+def test_distinct_second_estimates_stay_within_five_percent(spark, small_dir):
+    est = {r.source_month: r.distinct_seconds_estimate for r in jobs.approx_distinct_instants(spark, small_dir).collect()}
+    exact = (
+        jobs.warehouse_rows(spark, small_dir)
+        .select("source_month", F.explode(F.array("tpep_pickup_datetime", "tpep_dropoff_datetime")).alias("ts"))
+        .where(F.col("ts").isNotNull())
+        .select("source_month", epoch_second("ts").alias("k"))
+        .where(F.col("k").between(-2147483648, 2147483647))
+        .groupBy("source_month")
+        .agg(F.count_distinct("k").alias("n"))
+        .collect()
+    )
+    assert len(exact) == len(est)
+    for r in exact:
+        assert abs(est[r.source_month] - r.n) <= 0.05 * r.n
+
+
+def test_top_zone_estimates_respect_their_bounds(spark, small_dir):
+    star = jobs.star_join(spark, small_dir).where(F.col("zone_pickup").isNotNull())
+    n = star.count()
+    exact = {r.zone_pickup: r["count"] for r in star.groupBy("zone_pickup").count().collect()}
+    tenth = sorted(exact.values(), reverse=True)[9]
+    got = jobs.approx_top_pickup_zones(spark, small_dir).collect()
+    assert [r.rank for r in got] == list(range(1, len(got) + 1))
+    listed = {r.zone_name for r in got}
+    for r in got:
+        assert abs(r.trips_estimate - exact[r.zone_name]) <= 0.005 * n
+        assert exact[r.zone_name] >= tenth - 0.01 * n
+    assert all(name in listed for name, c in exact.items() if c > tenth + 0.01 * n)
