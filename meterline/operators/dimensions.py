@@ -12,7 +12,7 @@ and never rewrites a stored row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS, decode_vendor
@@ -82,8 +82,6 @@ def zone_violations(zones: DataFrame) -> DataFrame:
     Reasons, first failing wins: 'null_key', 'duplicate_key' (every row of a repeated id),
     'too_long' (a text over 255 characters).
     """
-    from pyspark.sql import Window
-
     counted = zones.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("id_zone")))
     too_long = None
     for c in ("borough", "name_zone", "service_zone"):

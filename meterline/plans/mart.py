@@ -81,7 +81,7 @@ class MartBuild:
     """A declared (not yet written) mart over warehouse rows and the cleaned zone lookup.
 
     Every part is a lazy DataFrame built on first use, so a job pays analysis only for the
-    parts it reads. The zone dimension's size is checked once and the verdict reused by
+    parts it reads. The zone dimension's size is checked once and the result reused by
     every join against it.
     """
 
