@@ -311,3 +311,39 @@ def test_empty_input_gives_zero_counts_and_a_null_rate(spark):
     assert (k.trips, k.total_revenue, k.zero_total_trips, k.cancellation_rate) == (0, Decimal("0.00"), 0, None)
     f = analytics.formatted_kpis(analytics.dashboard_kpis(star)).collect()[0]
     assert (f.revenue_text, f.rate_text) == ("0$", None)
+
+
+def test_unreadable_lake_files_fail_by_default_and_can_be_skipped(spark, scratch):
+    import pytest
+
+    root = os.path.join(scratch, "lake")
+    os.makedirs(root)
+    ts = pa.array([dt.datetime(2024, 1, 3, 8, 0)], pa.timestamp("us"))
+    pq.write_table(pa.table({"vendorid": pa.array([1], pa.int32()), "tpep_pickup_datetime": ts}), os.path.join(root, "yellow_tripdata_2024-01.parquet"))
+    with open(os.path.join(root, "yellow_tripdata_2024-02.parquet"), "wb") as fh:
+        fh.write(b"made-up bytes for the test, not a parquet file")
+    with pytest.raises(Exception):
+        read_lake(spark, root).count()
+    assert read_lake(spark, root, skip_unreadable=True).count() == 1
+
+
+def test_schema_check_fails_on_a_dropped_and_a_retyped_column(spark):
+    vendor = spark.createDataFrame([(1, "x")], "id_vendor int, vendor_name string")
+    payment = spark.createDataFrame([(1, "Cash")], "id_payment_type int, payment_method string")
+    zone = spark.createDataFrame([(1, "B", "Z", "Core")], "id_zone int, borough string, name_zone string, service_zone string")
+    time = spark.createDataFrame([(1, 2024, 1, 1, 0, 0, 0, 1, 1)], "id_time int, year int, month int, day int, hour int, minute int, seconde int, week int, trimester int")
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, 1)], "id_vendor int, id_time_pickup bigint, id_time_dropoff int, id_zone_pickup int, id_zone_dropoff int, id_payment_type int"
+    )
+    tables = {
+        "dimension_vendor": vendor,
+        "dimension_payment": payment.drop("payment_method"),
+        "dimension_zone": zone,
+        "dimension_time": time,
+        "fact_yellow_taxi": fact,
+    }
+    report = {(r.table_name, r.check_type): r for r in quality.run_suite(spark, tables).collect()}
+    assert report[("dimension_payment", "schema")].outcome == "fail"
+    assert report[("dimension_vendor", "schema")].outcome == "pass"
+    # nine amounts missing and one key retyped to bigint
+    assert report[("fact_yellow_taxi", "schema")].metric_value == 10
