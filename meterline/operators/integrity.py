@@ -102,6 +102,7 @@ def foreign_key_check(orphans: DataFrame) -> DataFrame:
         F.sum("n").alias("orphan_rows"), F.count("value").alias("orphan_values")
     )
     roles = orphans.sparkSession.createDataFrame([(r,) for r, _ in FACT_KEY_ROLES], "key_column string")
+    # per_role has at most one row per fact key role (six)
     return roles.join(F.broadcast(per_role), "key_column", "left").select(
         "key_column",
         F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -240,6 +240,7 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame | None], checks:
         [(c.table, c.check_type, c.column, c.severity) for c in checks],
         "table_name string, check_type string, column_name string, severity string",
     )
+    # measured has at most one row per declared check
     joined = declared.join(
         F.broadcast(measured),
         (declared.table_name == measured.table_name)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.timekeys import second_start_sql
 from meterline.operators.dimensions import insert_if_absent, time_dimension, vendor_dimension
 from meterline.operators.fact import classify_trips, fact_rows, rejected_rows
+from meterline.operators.sizing import broadcast_if_small
 from meterline.schemas import WAREHOUSE_COLUMNS
 from meterline.sources.lake import PARQUET_GLOB, READ_SCHEMA, to_warehouse_rows
 from meterline.sources.warehouse import append_partitioned, read_if_exists
@@ -72,7 +73,8 @@ def start_trip_ingest(
     """
     rows = trip_file_stream(spark, landing, files_per_batch)
     if loaded is not None:
-        names = F.broadcast(loaded.select(F.col("file_name").alias("_loaded")).distinct())
+        # the load log grows with the number of files, so its size is checked first
+        names = broadcast_if_small(loaded.select(F.col("file_name").alias("_loaded")).distinct())
         rows = rows.join(names, F.col("source_file") == F.col("_loaded"), "left_anti")
     row_query = _start(_file_sink(rows, warehouse_path, f"{checkpoint}/rows"), continuous)
 
