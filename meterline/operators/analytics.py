@@ -40,6 +40,7 @@ def top_zones(star: DataFrame, zone_column: str, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     top = counts.orderBy(F.desc("trips"), F.asc("zone_name")).limit(k)
+    # ranks the k rows left after the top-k, in one task by design
     w = Window.orderBy(F.desc("trips"), F.asc("zone_name"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "zone_name", "trips")
 
@@ -47,6 +48,7 @@ def top_zones(star: DataFrame, zone_column: str, k: int = 10) -> DataFrame:
 def payment_mix(star: DataFrame) -> DataFrame:
     """Trips per payment method and its share of all trips, most frequent first."""
     counts = star.groupBy("payment_method").agg(F.count(F.lit(1)).alias("trips"))
+    # one row per payment method reaches this window, so a single partition is bounded
     total = F.sum("trips").over(Window.partitionBy(F.lit(1)))
     return counts.select(
         "payment_method", "trips", (F.col("trips").cast("double") / total * F.lit(100.0)).alias("share_pct")

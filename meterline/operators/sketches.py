@@ -40,6 +40,7 @@ def approx_top_names(star: DataFrame, column: str, k: int = 10, max_items: int =
     items = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("zone_name"), F.col("t.count").cast("bigint").alias("trips_estimate")
     )
+    # ranks the 2k items the sketch returns, in one task by design
     w = Window.orderBy(F.desc("trips_estimate"), F.asc("zone_name"))
     ranked = items.select(F.row_number().over(w).cast("int").alias("rank"), "zone_name", "trips_estimate")
     return ranked.where(F.col("rank") <= k)
