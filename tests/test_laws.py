@@ -160,3 +160,20 @@ def test_top_zone_estimates_respect_their_bounds(spark, small_dir):
         assert abs(r.trips_estimate - exact[r.zone_name]) <= 0.005 * n
         assert exact[r.zone_name] >= tenth - 0.01 * n
     assert all(name in listed for name, c in exact.items() if c > tenth + 0.01 * n)
+
+
+def test_joined_dimensions_give_the_same_fact_and_star(spark, small_dir):
+    from meterline.operators.fact import classify_trips, fact_rows
+    from meterline.operators.star import star_join
+
+    build = jobs.declared_mart(spark, small_dir)
+    joined = classify_trips(build.rows, build.zone, vendors=build.vendor, times=build.time, payments=build.payment)
+    derived = build.classified
+    cols = ["source_file", "tpep_pickup_datetime", "reason"]
+    assert joined.select(*cols).exceptAll(derived.select(*cols)).count() == 0
+    assert derived.select(*cols).exceptAll(joined.select(*cols)).count() == 0
+
+    fact = fact_rows(joined)
+    by_join = star_join(fact, build.zone, vendors=build.vendor, payments=build.payment, times=build.time)
+    by_rule = star_join(fact, build.zone)
+    assert by_join.exceptAll(by_rule).count() == 0 and by_rule.exceptAll(by_join).count() == 0
