@@ -41,10 +41,12 @@ def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup with unknown markers ('N/A', '') as NULL."""
     return clean_zone_lookup(read_table(spark, data_dir, "taxi_zones"))
 
 
 def declared_mart(spark: SparkSession, data_dir: str) -> MartBuild:
+    """The mart declared lazily over the folder's trip rows and zone lookup."""
     return build_mart(spark, warehouse_rows(spark, data_dir), zone_lookup(spark, data_dir))
 
 
@@ -54,6 +56,7 @@ def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of the declared mart."""
     return declared_mart(spark, data_dir).fact
 
 
@@ -71,62 +74,77 @@ def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment method and its share of all trips, most frequent first."""
     return analytics.payment_mix(star_rows(spark, data_dir))
 
 
 def vendor_trips(spark: SparkSession, data_dir: str, min_trips: int = analytics.DEFAULT_VENDOR_THRESHOLD) -> DataFrame:
+    """Trips per vendor name, keeping vendors with at least ``min_trips`` trips."""
     return analytics.vendor_trips(star_rows(spark, data_dir), min_trips)
 
 
 def vendor_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total per vendor name with its two-decimal text and dashboard label."""
     return analytics.vendor_mean_amount(star_rows(spark, data_dir))
 
 
 def peak_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest value of each dashboard breakdown, used to scale its chart."""
     return analytics.peak_values(star_rows(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, zero-total trips and cancellation rate over all trips."""
     return analytics.dashboard_kpis(star_rows(spark, data_dir))
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the total amount of all trips."""
     return analytics.total_revenue(star_rows(spark, data_dir))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-total trips as a percentage of all trips."""
     return analytics.cancellation_rate(star_rows(spark, data_dir))
 
 
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue as whole dollars and the cancellation rate as a percentage, as text."""
     return analytics.formatted_kpis(analytics.dashboard_kpis(star_rows(spark, data_dir)))
 
 
 def cancelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose total amount is exactly zero."""
     return analytics.cancelled_trips(star_rows(spark, data_dir))
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per month of the year with month labels, in calendar order."""
     return analytics.trips_by_month(star_rows(spark, data_dir))
 
 
 def trips_by_week_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per ISO week 1-7 under weekday labels, as the dashboard draws them."""
     return analytics.trips_by_week_label(star_rows(spark, data_dir))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day of the week, Monday to Sunday."""
     return analytics.trips_by_weekday(star_rows(spark, data_dir))
 
 
 def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day of the month."""
     return analytics.trips_by_day(star_rows(spark, data_dir))
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour of the day with hour labels, in clock order."""
     return analytics.trips_by_hour(star_rows(spark, data_dir))
 
 
 def dashboard_time_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month, week-label, day and hour breakdowns in one result."""
     return analytics.dashboard_time_breakdowns(star_rows(spark, data_dir))
 
 
@@ -136,6 +154,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_cap(spark: SparkSession, data_dir: str, n: int | None = 1_000_000) -> DataFrame:
+    """The analysis frame capped at ``n`` rows in no particular order (None: all rows)."""
     return analytics.analysis_cap(star_rows(spark, data_dir), n)
 
 
@@ -143,27 +162,33 @@ def analysis_cap(spark: SparkSession, data_dir: str, n: int | None = 1_000_000)
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup-zone to drop-off-zone pair."""
     return analytics.zone_flow_matrix(fact_of(spark, data_dir))
 
 
 def hourly_demand_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and pickup hour of day."""
     return analytics.hourly_demand_by_zone(fact_of(spark, data_dir))
 
 
 def monthly_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup year, month and vendor name."""
     return analytics.monthly_revenue_by_vendor(fact_of(spark, data_dir))
 
 
 def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-total trips and cancellation rate per file month."""
     return analytics.cancellation_rate_by_month(fact_of(spark, data_dir))
 
 
 def payment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per file month and payment method with the method's share of the month."""
     build = declared_mart(spark, data_dir)
     return analytics.payment_share_by_month(build.fact, build.payment)
 
 
 def vendor_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip minutes and drop-offs before pickups per vendor name."""
     return analytics.vendor_trip_duration(fact_of(spark, data_dir))
 
 
@@ -171,10 +196,12 @@ def vendor_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object-store listing of offered files."""
     return read_table(spark, data_dir, "landing_files")
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of files already loaded."""
     return read_table(spark, data_dir, "loaded_files")
 
 
@@ -190,26 +217,32 @@ def lake_files_without_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup read under an explicit schema, unknown markers as NULL."""
     return zone_lookup(spark, data_dir)
 
 
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed trip file with its month, offers, size, rows, readability and load state."""
     return lakeops.lake_inventory(listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vendor codes, pickup times and drop-off times of the warehouse."""
     return integrity.distinct_keys(warehouse_rows(spark, data_dir))
 
 
 def amount_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount that is NaN or too large for the money type."""
     return integrity.amount_rejects(warehouse_rows(spark, data_dir))
 
 
 def source_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose pickup month differs from their file's month, per month pair."""
     return integrity.source_month_mismatch(warehouse_rows(spark, data_dir))
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, repeated trip rows: distinct repeated rows and extra copies."""
     return integrity.duplicate_trip_rows(read_table(spark, data_dir, "trip_records"))
 
 
@@ -290,10 +323,12 @@ def _write_dimension(spark: SparkSession, frame: DataFrame, table: str, key: str
 
 
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vendor dimension (absent keys only) and return it."""
     return _write_dimension(spark, dimensions.vendor_dimension(warehouse_rows(spark, data_dir)), "dimension_vendor", "id_vendor")
 
 
 def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payment dimension (absent keys only) and return it."""
     return _write_dimension(spark, dimensions.payment_dimension(spark), "dimension_payment", "id_payment_type")
 
 
@@ -373,11 +408,13 @@ def wide_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row counts of the five mart tables."""
     tables = declared_mart(spark, data_dir).mart.tables()
     return integrity.table_row_counts(tables)
 
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "fact_yellow_taxi", n: int = 100, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a mart table, in table order or by ``order_by``."""
     tables = declared_mart(spark, data_dir).mart.tables()
     return analytics.table_preview(tables[table], n, order_by)
 
@@ -391,6 +428,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each mart table's constraints would reject, per table and reason."""
     build = declared_mart(spark, data_dir)
     return integrity.constraint_rejects(build.classified, build.excluded_seconds, build.zone_violations)
 
@@ -462,6 +500,7 @@ def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mart table exists in the catalog, and whether the suite may run."""
     _, database = registered_mart(spark, data_dir)
     return quality.table_gate(spark, catalog_tables(spark, database))
 
@@ -471,6 +510,7 @@ def _suite_of(check_type: str) -> list:
 
 
 def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and pass/fail of each mart table."""
     counts = integrity.table_row_counts(_declared_tables(spark, data_dir))
     return counts.select(
         "table_name", "rows", F.when(F.col("rows") > 0, F.lit("pass")).otherwise(F.lit("fail")).alias("outcome")
@@ -478,24 +518,29 @@ def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence of each column the quality suite requires."""
     return quality.required_columns(spark, _declared_tables(spark, data_dir))
 
 
 def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared type family against the actual type of each typed mart column."""
     return quality.column_types(spark, _declared_tables(spark, data_dir))
 
 
 def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the columns the suite checks for missing values."""
     report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("missing_count"))
     return quality.metric_rows(report, "missing_count", "missing")
 
 
 def dq_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated-value counts of the columns the suite checks for duplicates."""
     report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("duplicate_count"))
     return quality.metric_rows(report, "duplicate_count", "duplicates")
 
 
 def dq_invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-range month and day counts of the time dimension."""
     report = quality.run_suite(spark, _declared_tables(spark, data_dir), _suite_of("invalid_count"))
     return quality.metric_rows(report, "invalid_count", "invalid")
 
@@ -504,8 +549,10 @@ def dq_invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct seconds per file month (HyperLogLog++)."""
     return sketches.approx_distinct_seconds(warehouse_rows(spark, data_dir))
 
 
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated ten busiest pickup zone names from a frequent-items sketch."""
     return sketches.approx_top_names(star_rows(spark, data_dir), "zone_pickup")
