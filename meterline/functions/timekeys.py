@@ -71,6 +71,29 @@ def calendar_parts_sql(ts: str) -> dict[str, str]:
     }
 
 
+def key_parts_sql(key: str) -> dict[str, str]:
+    """Calendar parts of an epoch-second key, as int expressions, without building a timestamp.
+
+    The key is the UTC reading of a wall-clock second, so the time of day is integer
+    arithmetic on the key and the date is ``key div 86400`` days after 1970-01-01; date
+    functions on that date give year, month, day, ISO week, quarter and weekday. This equals
+    ``calendar_parts_sql(second_start_sql(key))`` and is much cheaper per row.
+    """
+    days = f"CAST(div({key} - pmod({key}, 86400), 86400) AS INT)"
+    date = f"date_from_unix_date({days})"
+    return {
+        "year": f"year({date})",
+        "month": f"month({date})",
+        "day": f"dayofmonth({date})",
+        "hour": f"CAST(div(pmod({key}, 86400), 3600) AS INT)",
+        "minute": f"CAST(div(pmod({key}, 3600), 60) AS INT)",
+        "seconde": f"CAST(pmod({key}, 60) AS INT)",
+        "week": f"weekofyear({date})",
+        "trimester": f"quarter({date})",
+        "weekday": f"CAST(weekday({date}) + 1 AS INT)",
+    }
+
+
 def iso_weekday_sql(ts: str) -> str:
     """Day of week of a date or time with Monday 1 and Sunday 7."""
     return f"CAST(weekday({ts}) + 1 AS INT)"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.formatting import percent_text, two_decimals_half_up, whole_dollars
 from meterline.functions.labels import decode_vendor, hour_label, month_label, weekday_label
-from meterline.functions.timekeys import second_start_sql
+from meterline.functions.timekeys import key_parts_sql
 from meterline.operators.sizing import broadcast_if_small
 
 REVENUE = "decimal(20,2)"
@@ -231,16 +231,16 @@ def zone_flow_matrix(fact: DataFrame) -> DataFrame:
 
 def hourly_demand_by_zone(fact: DataFrame) -> DataFrame:
     """Trips per pickup zone id and pickup hour of day."""
-    hour = F.expr(f"CAST(hour({second_start_sql('id_time_pickup')}) AS INT)")
+    hour = F.expr(key_parts_sql("id_time_pickup")["hour"])
     return fact.groupBy("id_zone_pickup", hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def monthly_revenue_by_vendor(fact: DataFrame) -> DataFrame:
     """Trips and revenue per pickup year, month and vendor name."""
-    pickup = second_start_sql("id_time_pickup")
+    parts = key_parts_sql("id_time_pickup")
     return fact.groupBy(
-        F.expr(f"CAST(year({pickup}) AS INT)").alias("year"),
-        F.expr(f"CAST(month({pickup}) AS INT)").alias("month"),
+        F.expr(parts["year"]).alias("year"),
+        F.expr(parts["month"]).alias("month"),
         decode_vendor(F.col("id_vendor")).alias("vendor_name"),
     ).agg(F.count(F.lit(1)).alias("trips"), _revenue().alias("total_revenue"))
 

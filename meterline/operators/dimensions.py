@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS, decode_vendor
-from meterline.functions.timekeys import calendar_parts_sql, epoch_second, in_key_range, second_start, second_start_sql
+from meterline.functions.timekeys import epoch_second, in_key_range, key_parts_sql, second_start
 from meterline.schemas import PAYMENT_SCHEMA, TIME_COLUMNS, ZONE_COLUMNS
 
 MAX_TEXT_LENGTH = 255
@@ -46,7 +46,7 @@ def observed_seconds(rows: DataFrame) -> DataFrame:
 
 def time_rows(keys: DataFrame, key: str = "second_key") -> DataFrame:
     """Time-dimension rows of distinct in-range keys."""
-    parts = calendar_parts_sql(second_start_sql(key))
+    parts = key_parts_sql(key)
     return keys.selectExpr(f"CAST({key} AS INT) AS id_time", *[f"{parts[c]} AS {c}" for c in TIME_COLUMNS[1:]])
 
 

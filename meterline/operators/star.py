@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import PAYMENT_METHODS, decode_payment, decode_vendor
-from meterline.functions.timekeys import calendar_parts_sql, iso_weekday_sql, second_start_sql
+from meterline.functions.timekeys import iso_weekday_sql, key_parts_sql
 from meterline.operators.sizing import broadcast_if_small, hint, is_small
 from meterline.schemas import STAR_COLUMNS
 
@@ -37,12 +37,8 @@ def star_join(
     f = fact
 
     if times is None:
-        parts = calendar_parts_sql(second_start_sql("id_time_pickup"))
-        f = f.selectExpr(
-            "*",
-            *[f"{parts[c]} AS {c}" for c in ("month", "week", "day", "hour")],
-            f"{iso_weekday_sql(second_start_sql('id_time_pickup'))} AS weekday",
-        )
+        parts = key_parts_sql("id_time_pickup")
+        f = f.selectExpr("*", *[f"{parts[c]} AS {c}" for c in ("month", "week", "day", "hour", "weekday")])
     else:
         tp = times.select(
             F.col("id_time").alias("_tp_key"),

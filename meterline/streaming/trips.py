@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.timekeys import second_start_sql
+from meterline.functions.timekeys import key_parts_sql
 from meterline.operators.dimensions import insert_if_absent, time_dimension, vendor_dimension
 from meterline.operators.fact import classify_trips, fact_rows, rejected_rows
 from meterline.operators.sizing import broadcast_if_small
@@ -196,7 +196,7 @@ def start_zone_hour_counts(
 ) -> StreamingQuery:
     """Running trips per pickup zone id and pickup hour of accepted rows."""
     fact = fact_rows(classify_trips(trip_file_stream(spark, landing, files_per_batch), zones))
-    hour = F.expr(f"CAST(hour({second_start_sql('id_time_pickup')}) AS INT)")
+    hour = F.expr(key_parts_sql("id_time_pickup")["hour"])
     agg = fact.groupBy("id_zone_pickup", hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite_result(result_path))
     return _start(writer.option("checkpointLocation", checkpoint), continuous)

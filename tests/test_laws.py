@@ -177,3 +177,17 @@ def test_joined_dimensions_give_the_same_fact_and_star(spark, small_dir):
     by_join = star_join(fact, build.zone, vendors=build.vendor, payments=build.payment, times=build.time)
     by_rule = star_join(fact, build.zone)
     assert by_join.exceptAll(by_rule).count() == 0 and by_rule.exceptAll(by_join).count() == 0
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(min_value=-2147483648, max_value=2147483647))
+def test_key_arithmetic_parts_equal_timestamp_parts(spark, key):
+    from meterline.functions.timekeys import calendar_parts_sql, iso_weekday_sql, key_parts_sql, second_start_sql
+
+    ts = second_start_sql("k")
+    slow = {**calendar_parts_sql(ts), "weekday": iso_weekday_sql(ts)}
+    fast = key_parts_sql("k")
+    df = spark.createDataFrame([(key,)], "k bigint")
+    got = df.selectExpr(*[f"{fast[c]} AS f_{c}" for c in slow], *[f"{slow[c]} AS s_{c}" for c in slow]).first()
+    for c in slow:
+        assert got[f"f_{c}"] == got[f"s_{c}"], c
