@@ -191,3 +191,30 @@ def test_key_arithmetic_parts_equal_timestamp_parts(spark, key):
     got = df.selectExpr(*[f"{fast[c]} AS f_{c}" for c in slow], *[f"{slow[c]} AS s_{c}" for c in slow]).first()
     for c in slow:
         assert got[f"f_{c}"] == got[f"s_{c}"], c
+
+
+def test_publishing_the_same_months_twice_equals_once(spark, small_dir):
+    from meterline.plans import loads
+
+    rows = jobs.warehouse_rows(spark, small_dir)
+    lake = f"{run_folder(spark, 'publish_twice')}/lake"
+    months = rows.select("source_month").where(F.col("source_month") < dt.date(2022, 4, 1))
+    loads.publish_months(rows, months, lake)
+    once = loads.read_warehouse(spark, lake)
+    first = once.collect()
+    loads.publish_months(rows, months, lake)
+    again = loads.read_warehouse(spark, lake)
+    assert again.count() == len(first)
+    assert again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
+
+
+def test_materializing_again_replaces_the_table(spark, small_dir):
+    from meterline.sources.warehouse import overwrite_table
+
+    star = jobs.star_join(spark, small_dir)
+    path = f"{run_folder(spark, 'wide_twice')}/trips_wide"
+    overwrite_table(star, path)
+    overwrite_table(star, path)
+    saved = spark.read.parquet(path)
+    assert saved.count() == star.count()
+    assert saved.exceptAll(star).count() == 0
