@@ -113,18 +113,18 @@ def cancelled_trips(star: DataFrame) -> DataFrame:
 
 def trips_by_month(star: DataFrame) -> DataFrame:
     counts = star.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select("month", month_label(F.col("month")).alias("month_label"), "trips").orderBy("month")
+    return counts.select("month", month_label("month").alias("month_label"), "trips").orderBy("month")
 
 
 def trips_by_week_label(star: DataFrame) -> DataFrame:
     """Trips per ISO week number 1-7 under weekday names; later weeks are dropped."""
     counts = star.where(F.col("week").between(1, 7)).groupBy("week").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select("week", weekday_label(F.col("week")).alias("week_label"), "trips").orderBy("week")
+    return counts.select("week", weekday_label("week").alias("week_label"), "trips").orderBy("week")
 
 
 def trips_by_weekday(star: DataFrame) -> DataFrame:
     counts = star.where(F.col("weekday").isNotNull()).groupBy("weekday").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select("weekday", weekday_label(F.col("weekday")).alias("weekday_label"), "trips").orderBy(
+    return counts.select("weekday", weekday_label("weekday").alias("weekday_label"), "trips").orderBy(
         "weekday"
     )
 
@@ -135,7 +135,7 @@ def trips_by_day(star: DataFrame) -> DataFrame:
 
 def trips_by_hour(star: DataFrame) -> DataFrame:
     counts = star.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select("hour", hour_label(F.col("hour")).alias("hour_label"), "trips").orderBy("hour")
+    return counts.select("hour", hour_label("hour").alias("hour_label"), "trips").orderBy("hour")
 
 
 def _breakdown_counts(star: DataFrame, keys: dict[str, object], with_totals: bool = False) -> DataFrame:
@@ -178,10 +178,10 @@ def dashboard_time_breakdowns(star: DataFrame) -> DataFrame:
     }
     counts = _breakdown_counts(star, keys).withColumn("value", F.col("value").cast("int"))
     label = (
-        F.when(F.col("breakdown") == "month", month_label(F.col("value")))
-        .when(F.col("breakdown") == "week", weekday_label(F.col("value")))
+        F.when(F.col("breakdown") == "month", month_label("value"))
+        .when(F.col("breakdown") == "week", weekday_label("value"))
         .when(F.col("breakdown") == "day", F.col("value").cast("string"))
-        .otherwise(hour_label(F.col("value")))
+        .otherwise(hour_label("value"))
     )
     return counts.select("breakdown", "value", label.alias("label"), "trips")
 
@@ -241,7 +241,7 @@ def monthly_revenue_by_vendor(fact: DataFrame) -> DataFrame:
     return fact.groupBy(
         F.expr(parts["year"]).alias("year"),
         F.expr(parts["month"]).alias("month"),
-        decode_vendor(F.col("id_vendor")).alias("vendor_name"),
+        decode_vendor("id_vendor").alias("vendor_name"),
     ).agg(F.count(F.lit(1)).alias("trips"), _revenue().alias("total_revenue"))
 
 
@@ -289,7 +289,7 @@ def payment_share_by_month(fact: DataFrame, payments: DataFrame) -> DataFrame:
 def vendor_trip_duration(fact: DataFrame) -> DataFrame:
     """Per vendor name: trips, mean minutes from pickup to drop-off, drop-offs before pickups."""
     seconds = F.col("id_time_dropoff").cast("bigint") - F.col("id_time_pickup").cast("bigint")
-    agg = fact.groupBy(decode_vendor(F.col("id_vendor")).alias("vendor_name")).agg(
+    agg = fact.groupBy(decode_vendor("id_vendor").alias("vendor_name")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(seconds).alias("_seconds"),
         F.count_if(seconds < 0).alias("negative_duration_trips"),

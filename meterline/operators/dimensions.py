@@ -32,7 +32,7 @@ def vendor_dimension(rows: DataFrame) -> DataFrame:
         rows.select(F.col("vendorid").cast("int").alias("id_vendor"))
         .where(F.col("id_vendor").isNotNull())
         .distinct()
-        .withColumn("vendor_name", decode_vendor(F.col("id_vendor")))
+        .withColumn("vendor_name", decode_vendor("id_vendor"))
     )
 
 

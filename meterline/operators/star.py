@@ -56,7 +56,7 @@ def star_join(
         f = f.select("*", *[v.alias(c) for c, v in parts.items()], weekday.alias("weekday"))
 
     if vendors is None:
-        f = f.select("*", decode_vendor(F.col("id_vendor")).alias("vendor_name"))
+        f = f.select("*", decode_vendor("id_vendor").alias("vendor_name"))
     else:
         v = broadcast_if_small(vendors.select(F.col("id_vendor").alias("_v_key"), "vendor_name"))
         f = f.join(v, F.col("id_vendor") == F.col("_v_key"), "inner")
@@ -64,7 +64,7 @@ def star_join(
     if payments is None:
         codes = [code for code, _ in PAYMENT_METHODS]
         f = f.where(F.col("id_payment_type").isin(*codes))
-        f = f.select("*", decode_payment(F.col("id_payment_type")).alias("payment_method"))
+        f = f.select("*", decode_payment("id_payment_type").alias("payment_method"))
     else:
         p = broadcast_if_small(payments.select(F.col("id_payment_type").alias("_p_key"), "payment_method"))
         f = f.join(p, F.col("id_payment_type") == F.col("_p_key"), "inner")
