@@ -8,26 +8,22 @@ byte for byte (no trimming, case change or Unicode normalisation).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.schemas import ZONE_LOOKUP_SCHEMA
 
 UNKNOWN_MARKERS = ("N/A", "")
 
 
-def _unknown_to_null(c: str):
-    col = F.col(c)
-    return F.when(col.isin(*UNKNOWN_MARKERS), F.lit(None).cast("string")).otherwise(col).alias(c)
+def _unknown_to_null_sql(c: str) -> str:
+    markers = ", ".join("'" + m + "'" for m in UNKNOWN_MARKERS)
+    return f"CASE WHEN `{c}` IN ({markers}) THEN NULL ELSE `{c}` END AS {c}"
 
 
 def clean_zone_lookup(zones: DataFrame) -> DataFrame:
     """Zone lookup rows with lower-case columns and unknown markers as NULL."""
     zones = zones.toDF(*[c.lower() for c in zones.columns])
-    return zones.select(
-        F.col("locationid").cast("int").alias("locationid"),
-        _unknown_to_null("borough"),
-        _unknown_to_null("zone"),
-        _unknown_to_null("service_zone"),
+    return zones.selectExpr(
+        "CAST(locationid AS INT) AS locationid", *[_unknown_to_null_sql(c) for c in ("borough", "zone", "service_zone")]
     )
 
 
