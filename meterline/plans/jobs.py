@@ -460,17 +460,29 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/fact_yellow_taxi").select(*FACT_COLUMNS)
 
 
-def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handle payment-type deletions on a built mart: refuse used types, delete unused ones."""
+def set_null_delete(spark: SparkSession, data_dir: str, set_null: bool = False) -> DataFrame:
+    """Handle payment-type deletions on a built mart: refuse used types, delete unused ones.
+
+    With ``set_null`` (for marts whose fact allows a NULL payment key) every requested type
+    is deleted instead, and the fact is rewritten to a new location with those trips'
+    payment key set to NULL; the outcome of a type trips used is then 'set_null'.
+    """
     root = written_mart(spark, data_dir)
     mart = read_mart(spark, root)
     requests = read_table(spark, data_dir, "deletion_requests")
     ensure_checkpoint_dir(spark)
     outcomes = integrity.payment_deletions(mart.fact, mart.payment, requests).checkpoint()
     out = run_folder(spark, "after_payment_delete")
-    integrity.blocking_trips(mart.fact, outcomes).write.mode("overwrite").parquet(f"{out}/blocking_trips")
-    deleted = outcomes.where(F.col("outcome") == "deleted").select(F.col("id_payment_type").cast("bigint").alias("key"))
-    overwrite_table(integrity.remove_members(mart.payment, "id_payment_type", deleted), f"{out}/dimension_payment")
+    if set_null:
+        overwrite_table(integrity.null_deleted_payments(mart.fact, requests), f"{out}/fact_yellow_taxi")
+        gone = integrity.requested_keys(requests, "payment")
+        outcomes = outcomes.withColumn(
+            "outcome", F.when(F.col("outcome") == "refused", F.lit("set_null")).otherwise(F.col("outcome"))
+        )
+    else:
+        integrity.blocking_trips(mart.fact, outcomes).write.mode("overwrite").parquet(f"{out}/blocking_trips")
+        gone = outcomes.where(F.col("outcome") == "deleted").select(F.col("id_payment_type").cast("bigint").alias("key"))
+    overwrite_table(integrity.remove_members(mart.payment, "id_payment_type", gone), f"{out}/dimension_payment")
     return outcomes
 
 
