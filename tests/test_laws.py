@@ -218,3 +218,12 @@ def test_materializing_again_replaces_the_table(spark, small_dir):
     saved = spark.read.parquet(path)
     assert saved.count() == star.count()
     assert saved.exceptAll(star).count() == 0
+
+
+def test_payment_deletion_outcomes_in_both_modes(spark, small_dir):
+    refuse = {r.id_payment_type: (r.trips_using, r.outcome) for r in jobs.set_null_delete(spark, small_dir).collect()}
+    nulls = {r.id_payment_type: (r.trips_using, r.outcome) for r in jobs.set_null_delete(spark, small_dir, set_null=True).collect()}
+    assert refuse.keys() == nulls.keys()
+    for key, (trips, outcome) in refuse.items():
+        assert outcome == ("refused" if trips > 0 else outcome)
+        assert nulls[key] == (trips, "set_null" if trips > 0 else outcome)
