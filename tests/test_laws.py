@@ -227,3 +227,18 @@ def test_payment_deletion_outcomes_in_both_modes(spark, small_dir):
     for key, (trips, outcome) in refuse.items():
         assert outcome == ("refused" if trips > 0 else outcome)
         assert nulls[key] == (trips, "set_null" if trips > 0 else outcome)
+
+
+def test_inventory_offers_add_up_to_the_listing(spark, small_dir):
+    listing = jobs.listing(spark, small_dir)
+    trip_offers = listing.where(F.lower(F.regexp_extract("file_key", r"([^/]*)$", 1)).endswith(".parquet")).count()
+    inventory = jobs.lake_inventory(spark, small_dir)
+    assert inventory.agg(F.sum("offers")).first()[0] == trip_offers
+    assert inventory.select("file_key").distinct().count() == inventory.count()
+
+
+def test_mismatched_and_matching_rows_cover_the_warehouse(spark, small_dir):
+    rows = jobs.warehouse_rows(spark, small_dir)
+    mismatched = jobs.source_month_mismatch(spark, small_dir).agg(F.sum("rows")).first()[0] or 0
+    matching = rows.where(F.col("source_month") == F.trunc(F.to_date("tpep_pickup_datetime"), "MM")).count()
+    assert mismatched + matching == rows.count()
