@@ -50,7 +50,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("entries"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "entries", "shingles"])
 
 
 def link_roots(shingles: pa.ListArray, percent: int, probes: list[int] | None = None) -> np.ndarray:
@@ -91,10 +91,16 @@ def _links(percent: int, keys: list[str]):
     return run
 
 
-def _grouped_links(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("pivot"), "doc_id")
-    return ordered.mapInArrow(_links(percent, keys), f"bucket bigint, blocks bigint, a {kind}, b {kind}, stray boolean")
+def _grouped_links(rows: DataFrame, members: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Links within each group of ``members``, whose sets are computed from their texts once.
+
+    Members grow with the documents, so they are never broadcast.
+    """
+    entries = members.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "blocks", "pivot", "probe", *keys[1:])).alias("entries"))
+    kinds = {f.name: f.dataType.simpleString() for f in [*rows.schema, *entries.schema]}
+    sets = rows.join(entries.hint("shuffle_hash"), "doc_id").mapInArrow(_sets, f"doc_id {kinds['doc_id']}, entries {kinds['entries']}, shingles array<bigint>")
+    ordered = sets.select("doc_id", "shingles", F.inline("entries")).repartition(*keys).sortWithinPartitions(*keys, F.desc("pivot"), "doc_id")
+    return ordered.mapInArrow(_links(percent, keys), f"bucket bigint, blocks bigint, a {kinds['doc_id']}, b {kinds['doc_id']}, stray boolean")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -124,12 +130,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     members = entries.drop("n_shingles").join(buckets, "bucket").withColumn("pivot", F.expr("doc_id = first"))
     members = steps.keep("members", members.withColumn("block", F.explode(F.when(F.col("pivot"), every_block).otherwise(own_block))).drop("first"))
-    sets = steps.keep("sets", rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>"))
-
-    links = steps.keep("pairs", _grouped_links(members.withColumn("probe", F.lit(False)).join(sets, "doc_id"), ["bucket", "block"], percent))
+    links = steps.keep("pairs", _grouped_links(rows, members.withColumn("probe", F.lit(False)), ["bucket", "block"], percent))
     strays = links.where("blocks > 1 and stray").select("bucket", F.col("a").alias("doc_id")).distinct()
     if not strays.isEmpty():
-        links = links.unionByName(_visits(members, strays, sets, percent, block_shingles))
+        sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+        links = links.unionByName(_grouped_links(rows, _visits(members, strays.join(sizes, "doc_id"), block_shingles), ["bucket", "block", "chunk"], percent))
     found = components(links.select("a", "b"), steps)
 
     reached = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
@@ -138,13 +143,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _visits(members: DataFrame, strays: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Links of the members that no pivot linked with the other blocks of their buckets."""
-    strays = strays.join(sets.select("doc_id", F.size("shingles").alias("n")), "doc_id")
+def _visits(members: DataFrame, strays: DataFrame, block_shingles: int) -> DataFrame:
+    """Members that no pivot linked (probes), beside each block of their bucket in turn."""
     chunks = strays.groupBy("bucket").agg(F.ceil(F.sum("n") / block_shingles).alias("chunks"))
     dealt = members.join(chunks, "bucket")
     every = [F.sequence(F.lit(0).cast("bigint"), F.col(c) - 1) for c in ("chunks", "blocks")]
     hosts = dealt.withColumn("chunk", F.explode(every[0])).withColumn("probe", F.lit(False))
     guests = dealt.join(strays.select("bucket", "doc_id").distinct(), ["bucket", "doc_id"]).drop("block")
     guests = guests.withColumn("block", F.explode(every[1])).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks")).withColumn("probe", F.lit(True))
-    return _grouped_links(hosts.unionByName(guests).join(sets, "doc_id"), ["bucket", "block", "chunk"], percent)
+    return hosts.unionByName(guests)

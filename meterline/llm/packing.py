@@ -1,8 +1,8 @@
 """Pack tokenized documents into few training sequences of a fixed length.
 
 Only documents longer than a sequence are cut. Pieces are dealt out evenly over tasks, placed
-best fit, longest first, and then a local search empties sequences: it takes the emptiest one
-and moves its pieces into gaps elsewhere, or swaps one or two of them for a shorter piece.
+best fit, longest first, and then a local search empties sequences: it takes the emptiest ones
+and moves their pieces into gaps elsewhere, or swaps one or two of them for a shorter piece.
 Every step moves tokens towards the fuller sequence, so the sum of squared fills grows and
 the search ends.
 """
@@ -23,8 +23,9 @@ from meterline.llm.steps import Steps
 LENGTH = 2048
 SEPARATOR = 0
 BLOCK = 1 << 18
-#: The search gives up after so many sequences in a row that it could not empty.
-PATIENCE = 40
+#: The search ends after so many steps that emptied no sequence, and looks for each step among
+#: so many of the emptiest sequences.
+PATIENCE, DONORS = 200, 5
 _CACHED_WORDS = 2_000_000
 
 
@@ -102,32 +103,30 @@ def empty_bins(sizes: np.ndarray, bins: np.ndarray, length: int) -> np.ndarray:
     """Bins after the local search; never more than before, none above ``length``."""
     bins = bins.copy()
     fill = np.bincount(bins, sizes).astype(np.int64)
-    least, failed = -(-int(sizes.sum()) // length), set()
+    least, spent = -(-int(sizes.sum()) // length), 0
     loose = np.flatnonzero(fill[bins] < length)
     size = sizes[loose]
-    while (fill > 0).sum() > least and len(failed) < PATIENCE:
-        open_bins = [b for b in np.flatnonzero((fill > 0) & (fill < length)).tolist() if b not in failed]
-        if len(open_bins) < 2:
+    while (fill > 0).sum() > least and spent < PATIENCE:
+        open_bins = np.flatnonzero((fill > 0) & (fill < length))
+        donors = open_bins[np.argsort(fill[open_bins], kind="stable")][:DONORS].tolist()
+        steps = ((d, _step(size, bins[loose], length - fill, d)) for d in donors)
+        donor, step = next(((d, s) for d, s in steps if s), (None, None))
+        if step is None:
             break
-        victim = min(open_bins, key=lambda b: fill[b])
-        while fill[victim] and (step := _step(size, bins[loose], length - fill, victim)):
-            leaving, entering, target = step
-            moved = int(size[leaving].sum() - size[entering].sum())
-            bins[loose[leaving]], bins[loose[entering]] = target, victim
-            fill[victim] -= moved
-            fill[target] += moved
-        if fill[victim]:
-            failed.add(victim)
-        else:
-            failed = set()
+        leaving, entering, target = step
+        moved = int(size[leaving].sum() - size[entering].sum())
+        bins[loose[leaving]], bins[loose[entering]] = target, donor
+        fill[donor] -= moved
+        fill[target] += moved
+        spent = spent + 1 if fill[donor] else 0
     return bins
 
 
-def _step(size: np.ndarray, bins: np.ndarray, gaps: np.ndarray, victim: int) -> tuple[list[int], list[int], int] | None:
-    """Pieces to take out of ``victim``, pieces to put in their place, and the other bin."""
-    own = np.flatnonzero(bins == victim)
+def _step(size: np.ndarray, bins: np.ndarray, gaps: np.ndarray, donor: int) -> tuple[list[int], list[int], int] | None:
+    """Pieces to take out of ``donor``, pieces to put in their place, and the other bin."""
+    own = np.flatnonzero(bins == donor)
     own = own[np.argsort(-size[own], kind="stable")]
-    others = np.flatnonzero((bins != victim) & (gaps[bins] > 0) & (gaps[bins] <= gaps[victim]))
+    others = np.flatnonzero((bins != donor) & (gaps[bins] > 0) & (gaps[bins] <= gaps[donor]))
     if not len(others):
         return None
     room = gaps[bins[others]]
@@ -135,7 +134,7 @@ def _step(size: np.ndarray, bins: np.ndarray, gaps: np.ndarray, victim: int) ->
         fits = np.flatnonzero(room >= size[i])
         if len(fits):
             return [i], [], int(bins[others[fits[room[fits].argmin()]]])
-    pairs = [[i, j] for n, i in enumerate(own[:30]) for j in own[n + 1 : 30]]
+    pairs = [[i, j] for n, i in enumerate(own[:10]) for j in own[n + 1 : 10]]
     for out in [[i] for i in own] + pairs:
         gain = size[out].sum() - size[others]
         gain[(gain <= 0) | (gain > room)] = 0

@@ -94,14 +94,17 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7
     """Train embeddings and softmax on whole texts by gradient steps on their top windows.
 
     Both classes weigh the same in the first half of the epochs, and as in the sample later.
+    Without texts every score is even.
     """
+    if not len(texts):
+        return ToxicityModel(np.zeros(BUCKETS + 1), 0.0)
     vocabulary: dict[bytes, int] = {b"": 0}
     docs = []
     for codes in map(letters, texts):
         gaps = np.flatnonzero(codes == 0)
         docs.append([0, *(vocabulary.setdefault(codes[a + 1 : b].tobytes(), len(vocabulary)) for a, b in zip(gaps[:-1], gaps[1:])), *[0] * WINDOW])
     first = np.concatenate([[0], np.cumsum([len(d) for d in docs])])[:-1]
-    docs = np.concatenate([np.array(d, np.int64) for d in docs]) if docs else np.zeros(0, np.int64)
+    docs = np.concatenate([np.array(d, np.int64) for d in docs])
     gap = np.zeros(1, np.uint32)
     buckets, grams, starts = word_grams(np.concatenate([gap, *[x for w in vocabulary for x in (np.frombuffer(w, np.uint32), gap)]]))
     n = len(grams)
@@ -117,7 +120,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7
     vectors = np.outer(_first_evidence(docs, first, toxic, words, buckets, len(used)), np.full(WIDTH, 1 / WIDTH)) + rng.normal(0, 0.01, (len(used), WIDTH))
     memory = [1e-8] * 3
     even = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
-    for epoch in range(epochs if len(docs) else 0):
+    for epoch in range(epochs):
         slope = softmax[:, 1] - softmax[:, 0]
         scores = np.bincount(words, (vectors @ slope)[buckets] * share, n)
         means = _window_means(scores[docs])
