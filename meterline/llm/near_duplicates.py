@@ -126,9 +126,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = buckets.where("n > 1").groupBy("n", "mark", "mark2", "shingles", "first").agg(F.min("bucket").alias("bucket"))
     buckets = steps.keep("buckets", buckets.select("bucket", "first", F.ceil(F.col("shingles") / block_shingles).alias("blocks")))
 
+    # Buckets grow with the documents, so they are not broadcast however few they are.
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
     every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
-    members = entries.drop("n_shingles").join(buckets, "bucket").withColumn("pivot", F.expr("doc_id = first"))
+    members = entries.drop("n_shingles").join(buckets.hint("merge"), "bucket").withColumn("pivot", F.expr("doc_id = first"))
     members = steps.keep("members", members.withColumn("block", F.explode(F.when(F.col("pivot"), every_block).otherwise(own_block))).drop("first"))
     links = steps.keep("pairs", _grouped_links(rows, members.withColumn("probe", F.lit(False)), ["bucket", "block"], percent))
     strays = links.where("blocks > 1 and stray").select("bucket", F.col("a").alias("doc_id")).distinct()
