@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,14 @@ BLOCK = 1 << 18
 #: The search ends after so many steps that emptied no sequence, and looks for each step among
 #: so many of the emptiest sequences.
 PATIENCE, DONORS = 200, 5
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 800_000
 
 
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that never join characters across a space, such as those that drop white
-    space: each distinct word is encoded once and remembered.
+    For tokenizers that ignore case and white space: each distinct word is encoded once and
+    remembered. A comma or full stop after a letter at a word's end is a token of its own.
     """
 
     def __init__(self, path: str):
@@ -41,26 +42,42 @@ class WordEncoder:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+    def _ids(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+                found = self._ids(word[:-1]) + self._ids(word[-1])
+            elif word.isascii() and not word.islower() and word != word.lower():
+                found = self._ids(word.lower())
+            else:
+                found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            self.known[word] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
+        if len(self.known) > _CACHED_WORDS:
+            self.known = {}
+        for word in set(words).difference(self.known):
+            self._ids(word)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
 
 
 def _pieces(tokenizer: str, length: int, with_ids: bool):
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             rows, source = [], []
-            for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
-                ids += end
+            for i, text in enumerate(batch.column("text")):
+                ids = encoder.encode(text.as_py()) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<u4").astype(np.int32) if with_ids else None))
