@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
+_ROWS = 1_000
 
 
 class PieceEncoder:
@@ -38,10 +40,13 @@ class PieceEncoder:
         self.scores = {p: model.get_score(i) for p, i in plain}
         self.ids = dict(plain)
         self.bytes = {int(p[3:5], 16): i for p, i in pieces if model.is_byte(i)}
-        self.longest = max(map(len, self.scores))
-        self.apart = lru_cache(1 << 20)(self._apart)
-        self.whole = lru_cache(1 << 18)(lambda piece: self._merged(piece) == [piece])
-        self.known: dict[str, list[int]] = {}
+        self.longest: dict[str, int] = {}
+        for piece in self.scores:
+            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+        self.apart = lru_cache(1 << 18)(self._apart)
+        self.whole = lru_cache(1 << 15)(lambda piece: self._merged(piece) == [piece])
+        self.joined = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
+        self.known: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         parts = list(text)
@@ -57,7 +62,7 @@ class PieceEncoder:
     def _state(self, word: str, end: int, states: list[tuple[int, float]]) -> tuple[int, float]:
         """Start of the last piece of the best segmentation of ``word[:end]``, and its score."""
         best = None
-        for start in range(max(0, end - self.longest), end):
+        for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
             piece = word[start:end]
             if piece not in self.scores and end - start > 1:
                 continue
@@ -84,14 +89,20 @@ class PieceEncoder:
             yield word, parts[::-1]
             last = word
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of whole texts. Words also end where no piece holds both characters around a cut,
+        which takes most punctuation off the words that are encoded and remembered."""
         cut = [None if t is None else _WORD.findall(self.model.normalize(t).replace(" ", "▁")) for t in texts]
-        new = {w for words in cut if words for w in words}.difference(self.known)
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known, new = {}, {w for words in cut if words for w in words}
-        for word, parts in self.segment(new):
-            self.known[word] = [i for p in parts for i in self._piece_ids(p)]
-        return [None if words is None else [i for w in words for i in self.known[w]] for words in cut]
+        distinct = {w for words in cut if words for w in words}
+        if len(self.known) + len(distinct) > _CACHED_WORDS:
+            self.known = {}
+        ends = {w: w[-1] for w in distinct.difference(self.known) if len(w) > 1 and w[-2:] not in self.joined}
+        new = {w[:-1] if w in ends else w for w in distinct} | set(ends.values())
+        for word, parts in self.segment(new.difference(self.known)):
+            self.known[word] = np.array([i for p in parts for i in self._piece_ids(p)], np.int32).tobytes()
+        for word, end in ends.items():
+            self.known[word] = self.known[word[:-1]] + self.known[end]
+        return [None if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
 
     def _piece_ids(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -102,10 +113,16 @@ class PieceEncoder:
         return None if ids is None else self.model.decode([int(i) for i in ids])
 
 
+@cache
+def piece_encoder(path: str, merges: bool) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return PieceEncoder(path, merges)
+
+
 def _mapped(path: str, merges: bool, method: str, source: str, into: str, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path, merges)
-        for batch in batches:
+        encoder = piece_encoder(path, merges)
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             values = batch.column(source).to_pylist()
             done = encoder.encode(values) if method == "encode" else [encoder.decode(v) for v in values]
             kept = [n for n in batch.schema.names if n != into]

@@ -60,7 +60,7 @@ def test_pieces_equal_the_model_library(spark, odd_documents, odd_rows):
     encoder = PieceEncoder(MODEL)
     texts = [t for _, t, *_ in odd_rows] + [r.text for r in read_table(spark, f"{data_root()}/sf0.001", "documents").collect()]
     texts += ["  two  spaces\n\ttab ▁ ", "a" * 300, "日本語 ½ ﬁ 🙂\x00"]
-    assert encoder.encode(texts) == [None if t is None else encoder.model.encode(t) for t in texts]
+    assert [None if ids is None else ids.tolist() for ids in encoder.encode(texts)] == [None if t is None else encoder.model.encode(t) for t in texts]
     rows = decode_pieces(encode_pieces(odd_documents, MODEL), MODEL).collect()
     assert all(r.decoded == r.text for r in rows) and len(rows) == len(odd_rows)
     assert encode_pieces(odd_documents.limit(0), MODEL).count() == 0
