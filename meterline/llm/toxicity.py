@@ -23,7 +23,7 @@ BUCKETS = 1 << BUCKET_BITS
 _SPREAD = np.uint32(0x9E3779B1)
 WIDTH = 8
 WINDOW = 2
-SAMPLE = 4_000
+SAMPLE = 2_000
 EPOCHS = 40
 PRIOR = 3
 RATE = (8.0, 1.0, 0.3)
@@ -76,17 +76,14 @@ def _first_evidence(docs, first, toxic, words, buckets, n) -> np.ndarray:
 
     ``PRIOR`` texts of the usual mix are added to each bucket, which mutes rare n-grams.
     """
-    text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(docs))))
-    spans = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=docs.max(initial=0) + 1))])
-    order = np.argsort(words, kind="stable")
-    pairs = np.unique(text * (docs.max(initial=0) + 1) + docs)
-    text, word = np.divmod(pairs, docs.max(initial=0) + 1)
-    sizes = spans[word + 1] - spans[word]
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    held = np.unique(np.repeat(text, sizes) * n + buckets[order[np.repeat(spans[word], sizes) + within]]) if n else np.empty(0, np.int64)
-    text, bucket = np.divmod(held, max(n, 1))
-    bad, usual = np.bincount(bucket, toxic[text], n), np.clip(toxic.mean(), 0.001, 0.999)
-    odds = (bad + PRIOR * usual) / (np.bincount(bucket, minlength=n) - bad + PRIOR * (1 - usual))
+    order = np.argsort(words, kind="stable").astype(np.int32)
+    spans = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=docs.max() + 1))])
+    bad, good = np.zeros(n), np.zeros(n)
+    for text, label in zip(np.split(docs, first[1:]), toxic):
+        own = [order[spans[w] : spans[w + 1]] for w in np.unique(text).tolist()]
+        (bad if label else good)[np.unique(buckets[np.concatenate(own)])] += 1
+    usual = np.clip(toxic.mean(), 0.001, 0.999)
+    odds = (bad + PRIOR * usual) / (good + PRIOR * (1 - usual))
     return np.log(odds) - np.log(usual / (1 - usual))
 
 
@@ -102,9 +99,10 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7
     docs = []
     for codes in map(letters, texts):
         gaps = np.flatnonzero(codes == 0)
-        docs.append([0, *(vocabulary.setdefault(codes[a + 1 : b].tobytes(), len(vocabulary)) for a, b in zip(gaps[:-1], gaps[1:])), *[0] * WINDOW])
+        own = (vocabulary.setdefault(codes[a + 1 : b].tobytes(), len(vocabulary)) for a, b in zip(gaps[:-1].tolist(), gaps[1:].tolist()))
+        docs.append(np.array([0, *own, *[0] * WINDOW], np.int32))
     first = np.concatenate([[0], np.cumsum([len(d) for d in docs])])[:-1]
-    docs = np.concatenate([np.array(d, np.int64) for d in docs])
+    docs = np.concatenate(docs)
     gap = np.zeros(1, np.uint32)
     buckets, grams, starts = word_grams(np.concatenate([gap, *[x for w in vocabulary for x in (np.frombuffer(w, np.uint32), gap)]]))
     n = len(grams)
