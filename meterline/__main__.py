@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -162,25 +162,10 @@ def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     extra_rows (rows beyond the first of each group). Copies are equal on every column, NULL
     equal to NULL and NaN to NaN; nothing is removed.
 
-    Two phases keep the shuffle small: first only (source_file, 64-bit hash of the row) is
-    shuffled to find hashes that repeat; then only rows with such a hash are grouped on all
-    columns, which is exact (a hash collision merely adds a candidate that the exact
-    grouping separates again). Identical rows combine in map-side partial aggregation, so a
-    group of copies holding a large share of the rows moves as one row per task.
+    One scan and one grouping on all columns. Identical rows combine before the shuffle, so a
+    group of copies that holds a large share of the rows moves as one row per task.
     """
-    cols = ["source_file"] + TRIP_FILE_COLUMNS
-    doubles = {f.name for f in trips.schema.fields if f.dataType.typeName() in ("double", "float")}
-    # adding 0.0 turns -0.0 into 0.0, which grouping treats as equal
-    hashed_cols = [(F.col(c) + F.lit(0.0)) if c in doubles else F.col(c) for c in cols]
-    with_hash = trips.select(*cols, F.xxhash64(*hashed_cols).alias("_row_hash"))
-    repeated = (
-        with_hash.groupBy("source_file", "_row_hash")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("source_file", "_row_hash")
-    )
-    candidates = with_hash.join(broadcast_if_small(repeated), ["source_file", "_row_hash"], "left_semi")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    groups = trips.groupBy("source_file", *TRIP_FILE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("distinct_repeated"), F.sum(F.col("copies") - 1).cast("bigint").alias("extra_rows")
     )
@@ -191,7 +176,7 @@ def distinct_keys(rows: DataFrame) -> DataFrame:
     parts = []
     for c in ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime"):
         parts.append(
-            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint").alias(c)
+            (F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))).cast("bigint").alias(c)
         )
     agg = rows.agg(*parts)
     return agg.select(

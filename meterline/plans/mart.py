@@ -35,7 +35,8 @@ from meterline.schemas import (
     VENDOR_SCHEMA,
     ZONE_SCHEMA,
 )
-from meterline.sources.warehouse import append_partitioned, read_if_exists, read_or_empty, replace_partitions
+from meterline.session import ensure_checkpoint_dir
+from meterline.sources.warehouse import append_partitioned, read_if_exists, read_or_empty, replace_months
 
 TABLE_SCHEMAS = {
     "dimension_vendor": VENDOR_SCHEMA,
@@ -197,8 +198,8 @@ def write_mart(spark: SparkSession, build: MartBuild, root: str, strict: bool =
 
     Validation runs before any write: a zone row breaking a constraint fails the job, and in
     strict mode so does any rejected trip row. Dimensions take only absent keys; the fact
-    replaces the months present in the input (so a rebuild leaves the same tables) and the
-    rejected rows of those months are written to the quarantine with their reason.
+    and the quarantine of rejected rows both replace every month of the input, so a rebuild
+    leaves accepted plus rejected rows equal to the input.
 
     Returns one row per table: table_name, rows (after the build), rejected.
     """
@@ -223,10 +224,12 @@ def write_mart(spark: SparkSession, build: MartBuild, root: str, strict: bool =
     # Independent writes run as concurrent Spark jobs; every dimension is written before
     # the fact starts.
     run_concurrently([lambda t=t: write_dimension(t) for t in dims])
+    ensure_checkpoint_dir(spark)
+    months = build.rows.select("source_month").distinct()
     run_concurrently(
         [
-            lambda: replace_partitions(m.fact, table_path(root, "fact_yellow_taxi")),
-            lambda: replace_partitions(build.rejected, table_path(root, QUARANTINE)),
+            lambda: replace_months(m.fact, months, table_path(root, "fact_yellow_taxi")),
+            lambda: replace_months(build.rejected, months, table_path(root, QUARANTINE)),
         ]
     )
     return build_summary(spark, root, build)
@@ -270,7 +273,3 @@ def build_summary(spark: SparkSession, root: str, build: MartBuild) -> DataFrame
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, table_path(root, QUARANTINE), QUARANTINE_SCHEMA)
-
-
-def months_of(df: DataFrame) -> DataFrame:
-    return df.select("source_month").distinct().where(F.col("source_month").isNotNull())

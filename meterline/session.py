@@ -14,17 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "meterline") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "meterline") -> SparkSession:
     """A session configured for the library: UTC wall clock, adaptive execution, no UI.
 
-    ``master=None`` keeps the master given by the launcher (spark-submit on a cluster).
+    ``None`` for the master or the number of shuffle partitions keeps what the launcher set
+    (spark-submit on a cluster), or Spark's own default.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

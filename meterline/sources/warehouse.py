@@ -29,6 +29,23 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "source_mon
     )
 
 
+def replace_months(df: DataFrame, months: DataFrame, path: str) -> None:
+    """Make ``df`` the table's only rows of ``months`` (source_month); other months stay.
+
+    Months that have rows in the table but none in ``df`` leave it. That is rare, and only
+    then are the other months written again, from a checkpoint.
+    """
+    key = F.coalesce(F.col("source_month").cast("string"), F.lit("")).alias("month")
+    existing = read_if_exists(df.sparkSession, path)
+    if existing is not None:
+        stale = existing.select(key).distinct().join(months.select(key).distinct(), "month", "left_semi")
+        stale = stale.join(df.select(key).distinct(), "month", "left_anti").checkpoint()
+        if not stale.isEmpty():
+            kept = existing.join(F.broadcast(stale), key == F.col("month"), "left_anti").checkpoint()
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_month").parquet(path)
+    replace_partitions(df, path)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Write a whole unpartitioned table, replacing it."""
     df.write.mode("overwrite").parquet(path)
@@ -41,22 +58,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         df = reader.parquet(path)
         df.schema  # resolve now so a missing path is reported here
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` when it does not exist yet."""
     df = read_if_exists(spark, path, schema)
     return df if df is not None else spark.createDataFrame([], schema)
-
-
-def record_loads(files: DataFrame, path: str) -> None:
-    """Append one load-log row per file name: file_name, loaded_at (local wall clock)."""
-    (
-        files.select(F.col("file_name"))
-        .distinct()
-        .withColumn("loaded_at", F.localtimestamp())
-        .write.mode("append")
-        .parquet(path)
-    )
