@@ -76,8 +76,8 @@ def zone_dimension(lookup: DataFrame) -> DataFrame:
     ).select(*ZONE_COLUMNS)
 
 
-def zone_violations(zones: DataFrame) -> DataFrame:
-    """Zone rows that break a column constraint: id_zone, reason.
+def checked_zones(zones: DataFrame) -> DataFrame:
+    """Zone rows with the ``reason`` for which a column constraint rejects them (NULL: valid).
 
     Reasons, first failing wins: 'null_key', 'duplicate_key' (every row of a repeated id),
     'too_long' (a text over 255 characters).
@@ -92,7 +92,12 @@ def zone_violations(zones: DataFrame) -> DataFrame:
         .when(F.col("_copies") > 1, F.lit("duplicate_key"))
         .when(too_long, F.lit("too_long"))
     )
-    return counted.select("id_zone", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return counted.select(*ZONE_COLUMNS, reason.alias("reason"))
+
+
+def zone_violations(zones: DataFrame) -> DataFrame:
+    """Zone rows that break a column constraint: id_zone, reason."""
+    return checked_zones(zones).select("id_zone", "reason").where(F.col("reason").isNotNull())
 
 
 def insert_if_absent(existing: DataFrame | None, candidates: DataFrame, key: str) -> DataFrame:

@@ -44,14 +44,14 @@ def amount_rejects(rows: DataFrame) -> DataFrame:
     return flat.select("*", money_problem("raw_value").alias("problem")).where(F.col("problem").isNotNull())
 
 
-def orphan_rows(rows: DataFrame, vendors: DataFrame, zones: DataFrame, payments: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def orphan_rows(rows: DataFrame, vendors: DataFrame | None, zones: DataFrame, payments: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Candidate fact rows whose key is NULL or missing from its dimension, one row per role.
 
     Columns: source_file, key_column, value. Membership is flagged per row with left joins
-    (vendor, zone and payment keys broadcast after a size check; time keys joined against
-    ``times`` when given, otherwise the time dimension is the one built from these same
-    rows, whose members are exactly the in-range seconds). Only the roles a row fails are
-    unpivoted, so clean rows never multiply.
+    (vendor, zone and payment keys broadcast after a size check, time keys joined against
+    ``times``). Where ``vendors`` or ``times`` is None, that dimension is the one built from
+    these same rows, whose members are all non-NULL vendors and all in-range seconds. Only
+    the roles a row fails are unpivoted, so clean rows never multiply.
     """
     t = rows.select(
         "source_file",
@@ -63,7 +63,11 @@ def orphan_rows(rows: DataFrame, vendors: DataFrame, zones: DataFrame, payments:
         F.col("payment_type").cast("bigint").alias("v_pay"),
     )
     zones_small = is_small(zones)
-    t = key_membership(t, vendors, "id_vendor", F.col("v_vendor"), "_vendor_ok", small=is_small(vendors))
+    if vendors is None:
+        vendor_bad = F.col("v_vendor").isNull()
+    else:
+        t = key_membership(t, vendors, "id_vendor", F.col("v_vendor"), "_vendor_ok", small=is_small(vendors))
+        vendor_bad = F.col("_vendor_ok").isNull()
     t = key_membership(t, zones, "id_zone", F.col("v_pu"), "_pu_ok", small=zones_small)
     t = key_membership(t, zones, "id_zone", F.col("v_do"), "_do_ok", small=zones_small)
     t = key_membership(t, payments, "id_payment_type", F.col("v_pay"), "_pay_ok", small=is_small(payments))
@@ -75,7 +79,7 @@ def orphan_rows(rows: DataFrame, vendors: DataFrame, zones: DataFrame, payments:
         t = key_membership(t, times, "id_time", F.col("v_td"), "_td_ok", small=False)
         tp_bad, td_bad = F.col("_tp_ok").isNull(), F.col("_td_ok").isNull()
     roles = [
-        ("id_vendor", "v_vendor", F.col("_vendor_ok").isNull()),
+        ("id_vendor", "v_vendor", vendor_bad),
         ("id_time_pickup", "v_tp", tp_bad),
         ("id_time_dropoff", "v_td", td_bad),
         ("id_zone_pickup", "v_pu", F.col("_pu_ok").isNull()),
@@ -110,10 +114,10 @@ def foreign_key_check(orphans: DataFrame) -> DataFrame:
     )
 
 
-def constraint_rejects(classified: DataFrame, excluded: DataFrame, zone_violations: DataFrame) -> DataFrame:
-    """Rows each mart table's constraints would reject, by reason: table_name, reason,
+def constraint_rejects(rejected: DataFrame, excluded: DataFrame, zone_violations: DataFrame) -> DataFrame:
+    """Rows each mart table's constraints reject, by reason: table_name, reason,
     rejected_rows. Only reasons with at least one rejected row appear."""
-    fact = classified.where(F.col("reason").isNotNull()).groupBy("reason").agg(
+    fact = rejected.groupBy("reason").agg(
         F.count(F.lit(1)).alias("rejected_rows")
     ).select(F.lit("fact_yellow_taxi").alias("table_name"), "reason", "rejected_rows")
     time = excluded.agg(F.count(F.lit(1)).alias("rejected_rows")).select(

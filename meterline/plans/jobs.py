@@ -9,6 +9,9 @@ wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from meterline.functions.files import is_parquet_name
 from meterline.operators import analytics, dimensions, integrity, lakeops, quality, sketches
 from meterline.plans import loads
 from meterline.plans.mart import (
+    DIMENSION_KEYS,
     QUARANTINE,
+    Mart,
     MartBuild,
     MartValidationError,
     build_mart,
@@ -27,17 +32,25 @@ from meterline.plans.mart import (
     table_path,
     write_mart,
 )
-from meterline.schemas import FACT_COLUMNS
+from meterline.schemas import FACT_COLUMNS, WAREHOUSE_COLUMNS
 from meterline.session import ensure_checkpoint_dir, run_folder
-from meterline.sources.lake import files_without_rows, lake_rows
+from meterline.sources import tables
+from meterline.sources.lake import files_without_rows, lake_rows, read_lake
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import append_partitioned, overwrite_table, read_if_exists, replace_partitions
 from meterline.sources.zones import clean_zone_lookup
 
 
 def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse: every trip row with lower-case columns and its file's month."""
-    return lake_rows(read_table(spark, data_dir, "trip_records"))
+    """The warehouse: every trip row with lower-case columns and its file's month.
+
+    Rows come from the ``trip_records`` table or, in a folder without it, from the trip files
+    under ``tripdata``, whose column types may differ from month to month.
+    """
+    records = read_if_exists(spark, tables.table_path(data_dir, "trip_records"))
+    if records is None:
+        return read_lake(spark, f"{data_dir.rstrip('/')}/tripdata").select(*WAREHOUSE_COLUMNS)
+    return lake_rows(records)
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,28 +422,47 @@ def wide_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row counts of the five mart tables."""
-    tables = declared_mart(spark, data_dir).mart.tables()
-    return integrity.table_row_counts(tables)
+    return integrity.table_row_counts(_declared_tables(spark, data_dir))
 
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "fact_yellow_taxi", n: int = 100, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows of a mart table, in table order or by ``order_by``."""
-    tables = declared_mart(spark, data_dir).mart.tables()
-    return analytics.table_preview(tables[table], n, order_by)
+    return analytics.table_preview(_declared_tables(spark, data_dir)[table], n, order_by)
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphan rows and values per fact key; the orphan rows are written as a side output."""
+    """Orphan rows and values per fact key, counted from the orphan rows as written."""
     build = declared_mart(spark, data_dir)
-    orphans = integrity.orphan_rows(build.rows, build.vendor, build.zone, build.payment)
-    orphans.write.mode("overwrite").parquet(run_folder(spark, "orphan_rows"))
-    return integrity.foreign_key_check(orphans)
+    orphans = integrity.orphan_rows(build.rows, None, build.zone, build.payment)
+    path = run_folder(spark, "orphan_rows")
+    overwrite_table(orphans, path)
+    return integrity.foreign_key_check(spark.read.schema(orphans.schema).parquet(path))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each mart table's constraints would reject, per table and reason."""
+    """Rows each mart table's constraints reject, per table and reason.
+
+    Writes the valid rows of every table, ready to load, and beside them the rejected trips,
+    seconds and zones (``quarantine_<table>``) with their reason.
+    """
     build = declared_mart(spark, data_dir)
-    return integrity.constraint_rejects(build.classified, build.excluded_seconds, build.zone_violations)
+    folder = run_folder(spark, "constraint_check")
+    replace_partitions(build.fact, loads.fact_path(folder))
+    replace_partitions(build.rejected, table_path(folder, QUARANTINE))
+    zones = dimensions.checked_zones(build.zone)
+    seconds = build.excluded_seconds.withColumn("reason", F.lit("key_out_of_range"))
+    outputs = {
+        "dimension_vendor": build.vendor,
+        "dimension_payment": build.payment,
+        "dimension_time": build.time,
+        "dimension_zone": zones.where("reason is null").drop("reason"),
+        "quarantine_dimension_time": seconds,
+        "quarantine_dimension_zone": zones.where("reason is not null"),
+    }
+    for table, frame in outputs.items():
+        overwrite_table(frame, table_path(folder, table))
+    rejected = [spark.read.parquet(table_path(folder, f"quarantine_dimension_{name}")) for name in ("time", "zone")]
+    return integrity.constraint_rejects(quarantine_of(spark, folder), *rejected)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,29 +475,34 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.load_reconciliation(build.rows, fact, quarantine_of(spark, folder))
 
 
+def write_remaining_mart(mart: Mart, fact: DataFrame, gone: dict[str, DataFrame], root: str) -> None:
+    """Write a whole mart under ``root``: ``fact`` by month, and the dimensions without the
+    members whose keys ``gone`` lists by table."""
+    replace_partitions(fact, loads.fact_path(root))
+    for table, key in DIMENSION_KEYS.items():
+        frame = mart.tables()[table]
+        kept = integrity.remove_members(frame, key, gone[table]) if table in gone else frame
+        overwrite_table(kept, table_path(root, table))
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply vendor, zone and time deletions to a built mart; return the fact afterwards."""
     root = written_mart(spark, data_dir)
     mart = read_mart(spark, root)
     requests = read_table(spark, data_dir, "deletion_requests")
     out = run_folder(spark, "after_delete")
-    overwrite_table(integrity.cascade_delete(mart.fact, requests), f"{out}/fact_yellow_taxi")
-    for table, frame, key, target in (
-        ("dimension_vendor", mart.vendor, "id_vendor", "vendor"),
-        ("dimension_zone", mart.zone, "id_zone", "zone"),
-        ("dimension_time", mart.time, "id_time", "time"),
-    ):
-        kept = integrity.remove_members(frame, key, integrity.requested_keys(requests, target))
-        overwrite_table(kept, f"{out}/{table}")
-    return spark.read.parquet(f"{out}/fact_yellow_taxi").select(*FACT_COLUMNS)
+    gone = {f"dimension_{target}": integrity.requested_keys(requests, target) for target in ("vendor", "zone", "time")}
+    write_remaining_mart(mart, integrity.cascade_delete(mart.fact, requests), gone, out)
+    return spark.read.parquet(loads.fact_path(out)).select(*FACT_COLUMNS)
 
 
 def set_null_delete(spark: SparkSession, data_dir: str, set_null: bool = False) -> DataFrame:
     """Handle payment-type deletions on a built mart: refuse used types, delete unused ones.
 
     With ``set_null`` (for marts whose fact allows a NULL payment key) every requested type
-    is deleted instead, and the fact is rewritten to a new location with those trips'
-    payment key set to NULL; the outcome of a type trips used is then 'set_null'.
+    is deleted instead, and the whole mart is written to a new location with those trips'
+    payment key set to NULL; the outcome of a type trips used is then 'set_null'. Otherwise
+    the fact stays where it is, and only the payment dimension is written anew.
     """
     root = written_mart(spark, data_dir)
     mart = read_mart(spark, root)
@@ -474,15 +511,14 @@ def set_null_delete(spark: SparkSession, data_dir: str, set_null: bool = False)
     outcomes = integrity.payment_deletions(mart.fact, mart.payment, requests).checkpoint()
     out = run_folder(spark, "after_payment_delete")
     if set_null:
-        overwrite_table(integrity.null_deleted_payments(mart.fact, requests), f"{out}/fact_yellow_taxi")
-        gone = integrity.requested_keys(requests, "payment")
-        outcomes = outcomes.withColumn(
+        gone = {"dimension_payment": integrity.requested_keys(requests, "payment")}
+        write_remaining_mart(mart, integrity.null_deleted_payments(mart.fact, requests), gone, out)
+        return outcomes.withColumn(
             "outcome", F.when(F.col("outcome") == "refused", F.lit("set_null")).otherwise(F.col("outcome"))
         )
-    else:
-        integrity.blocking_trips(mart.fact, outcomes).write.mode("overwrite").parquet(f"{out}/blocking_trips")
-        gone = outcomes.where(F.col("outcome") == "deleted").select(F.col("id_payment_type").cast("bigint").alias("key"))
-    overwrite_table(integrity.remove_members(mart.payment, "id_payment_type", gone), f"{out}/dimension_payment")
+    overwrite_table(integrity.blocking_trips(mart.fact, outcomes), f"{out}/blocking_trips")
+    gone = outcomes.where(F.col("outcome") == "deleted").select(F.col("id_payment_type").cast("bigint").alias("key"))
+    overwrite_table(integrity.remove_members(mart.payment, "id_payment_type", gone), table_path(out, "dimension_payment"))
     return outcomes
 
 
@@ -493,28 +529,36 @@ def _declared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return declared_mart(spark, data_dir).mart.tables()
 
 
-def registered_mart(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Build the mart under a new folder and register its tables in a new catalog database;
-    returns (folder, database)."""
+def _written_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
+    return read_mart(spark, written_mart(spark, data_dir)).tables()
+
+
+@contextmanager
+def registered_mart(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, dict[str, DataFrame | None]]]:
+    """Build the mart under a new folder and register its tables in a new catalog database,
+    which is dropped at the end; gives the folder and the catalog's tables."""
     root = written_mart(spark, data_dir)
     database = "mart_" + root.rsplit("-", 1)[-1]
     create_mart(spark, root, database)
-    return root, database
+    try:
+        yield root, catalog_tables(spark, database)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register the mart, run the 36-check suite on the catalog's tables (only
     when the table gate passes) and store the report as a table."""
-    root, database = registered_mart(spark, data_dir)
-    report_path = f"{root}/quality_report"
-    overwrite_table(quality.run_suite(spark, catalog_tables(spark, database)), report_path)
+    with registered_mart(spark, data_dir) as (root, mart_tables):
+        report_path = f"{root}/quality_report"
+        overwrite_table(quality.run_suite(spark, mart_tables), report_path)
     return spark.read.parquet(report_path)
 
 
 def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each mart table exists in the catalog, and whether the suite may run."""
-    _, database = registered_mart(spark, data_dir)
-    return quality.table_gate(spark, catalog_tables(spark, database))
+    with registered_mart(spark, data_dir) as (_, mart_tables):
+        return quality.table_gate(spark, mart_tables)
 
 
 def _suite_of(check_type: str) -> list:
@@ -530,13 +574,13 @@ def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presence of each column the quality suite requires."""
-    return quality.required_columns(spark, _declared_tables(spark, data_dir))
+    """Presence, in the mart as written, of each column the quality suite requires."""
+    return quality.required_columns(spark, _written_tables(spark, data_dir))
 
 
 def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared type family against the actual type of each typed mart column."""
-    return quality.column_types(spark, _declared_tables(spark, data_dir))
+    """Declared type family against the type of each typed column of the mart as written."""
+    return quality.column_types(spark, _written_tables(spark, data_dir))
 
 
 def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 A lake is a folder tree of monthly trip files (``tripdata/YYYY/MM/[sub/]NAME``). Only objects
 whose name ends in '.parquet' in any case are trip files; listings also carry README, _SUCCESS,
 CSV and checksum objects. Files drift over time: column names change case, a column is
-missing from early files, integer widths differ. Reading every file with one explicit
-lower-case schema handles all three: Parquet columns are matched case-insensitively, absent
-columns read as NULL and narrower integers widen.
+missing from early files, and numbers change their type. Files are therefore grouped by the
+schema in their footers; each group is read under its own schema, cast and put together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,20 +71,38 @@ def union_months(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _footer_schemas(skip_unreadable: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                store, place = fs.FileSystem.from_uri(path)
+                with store.open_input_file(place) as file:
+                    try:
+                        found.append(pq.read_schema(file).remove_metadata().to_string())
+                    except pa.ArrowInvalid as error:
+                        if not skip_unreadable:
+                            raise ValueError(f"{path} is no Parquet file") from error
+                        found.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], names=["path", "columns"])
+
+    return run
+
+
 def read_lake(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
     """Read every Parquet trip file under ``root`` (recursively) as warehouse rows.
 
-    ``source_file`` is the base name of the file each row came from. By default an
-    unreadable file fails the read; with ``skip_unreadable`` it is skipped.
+    ``source_file`` is the base name of the file each row came from. Tasks read the footers;
+    only file paths, which Spark's reader needs there anyway, come to the Spark driver. By
+    default an unreadable file fails the read; with ``skip_unreadable`` it is skipped. A
+    folder without trip files gives no rows.
     """
-    reader = (
-        spark.read.schema(READ_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", PARQUET_GLOB)
-        .option("ignoreCorruptFiles", "true" if skip_unreadable else "false")
-    )
-    df = reader.parquet(root)
-    return to_warehouse_rows(df.withColumn("source_file", F.col("_metadata.file_name")))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", PARQUET_GLOB)
+    footers = files.load(root).select("path").mapInArrow(_footer_schemas(skip_unreadable), "path string, columns string")
+    groups = footers.where("columns is not null").groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    reader = spark.read.option("ignoreCorruptFiles", "true" if skip_unreadable else "false")
+    frames = [reader.parquet(*g.paths).withColumn("source_file", F.col("_metadata.file_name")) for g in groups]
+    return union_months(frames) if frames else spark.createDataFrame([], WAREHOUSE_SCHEMA)
 
 
 def listed_trip_files(listing: DataFrame) -> DataFrame:

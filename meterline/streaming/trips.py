@@ -30,10 +30,15 @@ from meterline.sources.lake import PARQUET_GLOB, READ_SCHEMA, to_warehouse_rows
 from meterline.sources.warehouse import append_partitioned, read_if_exists
 
 REVENUE = "decimal(20,2)"
+FILES_PER_BATCH = 100
 
 
-def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Warehouse rows of Parquet trip files landing under ``landing``."""
+def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Warehouse rows of Parquet trip files landing under ``landing``.
+
+    A trip file is an object of that name, or a folder ``source_file=NAME`` that a Spark job
+    wrote partitioned by file.
+    """
     raw = (
         spark.readStream.schema(READ_SCHEMA)
         .option("recursiveFileLookup", "true")
@@ -41,7 +46,9 @@ def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
         .option("maxFilesPerTrigger", str(files_per_batch))
         .parquet(landing)
     )
-    return to_warehouse_rows(raw.withColumn("source_file", F.col("_metadata.file_name"))).select(*WAREHOUSE_COLUMNS)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.when(folder.startswith("source_file="), F.substring_index(folder, "=", -1)).otherwise(F.col("_metadata.file_name"))
+    return to_warehouse_rows(raw.withColumn("source_file", name)).select(*WAREHOUSE_COLUMNS)
 
 
 def _start(writer, continuous: bool) -> StreamingQuery:
@@ -63,7 +70,7 @@ def start_trip_ingest(
     log_path: str,
     checkpoint: str,
     loaded: DataFrame | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
 ) -> list[StreamingQuery]:
     """Append landing trip files to the warehouse exactly once and log each loaded file.
@@ -88,17 +95,23 @@ def start_trip_ingest(
 
 
 def _grow_dimension(path: str, key: str, build):
+    """Append absent keys. Of the existing dimension only the batch's key range is read: files
+    hold the keys of one batch each, so Parquet's statistics skip the others."""
+
     def grow(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        existing = read_if_exists(spark, path)
-        fresh = insert_if_absent(existing, build(batch), key)
-        append_partitioned(fresh, path, partition_by=None)
+        existing = read_if_exists(batch.sparkSession, path)
+        members = build(batch).persist()
+        if existing is not None:
+            low, high = members.agg(F.min(key), F.max(key)).first()
+            existing = existing.where(F.col(key).between(low, high))
+        append_partitioned(insert_if_absent(existing, members, key), path, partition_by=None)
+        members.unpersist()
 
     return grow
 
 
 def start_dim_time_append(
-    spark: SparkSession, landing: str, dim_path: str, checkpoint: str, files_per_batch: int = 1, continuous: bool = False
+    spark: SparkSession, landing: str, dim_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH, continuous: bool = False
 ) -> StreamingQuery:
     """Grow the time dimension with each new in-range second of arriving files, once."""
     rows = trip_file_stream(spark, landing, files_per_batch)
@@ -112,7 +125,7 @@ def start_fact_load(
     zones: DataFrame,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
 ) -> list[StreamingQuery]:
     """Load the fact from arriving files, quarantine rejects and grow the dimensions.
@@ -154,7 +167,7 @@ def start_monthly_kpis(
     zones: DataFrame,
     result_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Running trips, revenue and zero-total trips per file month of accepted rows.
@@ -191,7 +204,7 @@ def start_zone_hour_counts(
     zones: DataFrame,
     result_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Running trips per pickup zone id and pickup hour of accepted rows."""
