@@ -13,9 +13,11 @@ piece exactly if merging keeps the last two pieces apart.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ _CACHED_WORDS = 500_000
 _ROWS = 1_000
 
 
+def _numbers(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class PieceEncoder:
     """Encodes and decodes with the pieces and scores of a SentencePiece model file."""
 
@@ -38,56 +44,88 @@ class PieceEncoder:
         pieces = [(model.id_to_piece(i), i) for i in range(model.get_piece_size())]
         plain = [(p, i) for p, i in pieces if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.scores = {p: model.get_score(i) for p, i in plain}
-        self.ids = dict(plain)
+        self.ids = {p: _numbers([i]) for p, i in plain}
         self.bytes = {int(p[3:5], 16): i for p, i in pieces if model.is_byte(i)}
         self.longest: dict[str, int] = {}
         for piece in self.scores:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+            self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 1))
         self.apart = lru_cache(1 << 18)(self._apart)
-        self.whole = lru_cache(1 << 15)(lambda piece: self._merged(piece) == [piece])
+        self.edges = lru_cache(None)(self._edge)
+        self.whole = lru_cache(None)(lambda piece: len(self._merged(piece)) == 1)
         self.joined = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, text: str) -> list[str]:
+    def _merged(self, text: str, least: int = 1) -> list[str]:
+        """The parts of ``text`` when no merge is left, or when only ``least`` parts are."""
         parts = list(text)
         while True:
+            if len(parts) <= least:
+                return parts
             best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores), default=None)
             if best is None:
                 return parts
             parts[-best[1] : 2 - best[1]] = ["".join(parts[-best[1] : 2 - best[1]])]
 
+    def _edge(self, piece: str, last: bool) -> list[tuple[str, float]]:
+        """What stands at one end of ``piece`` while it is merged from single characters: each
+        part, and the score of the merge that takes it up (minus infinity for the piece itself)."""
+        if len(piece) == 1:
+            return [(piece, -math.inf)]
+        part = self._merged(piece, 2)[last]
+        return [*self.edges(part, last)[:-1], (part, self.scores[piece]), (piece, -math.inf)]
+
     def _apart(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
+        """Whether merging ``left + right`` ends with these two pieces.
 
-    def _state(self, word: str, end: int, states: list[tuple[int, float]]) -> tuple[int, float]:
+        It does unless some part at the end of ``left`` and one at the start of ``right`` stand
+        side by side and score more together than the merges that take them up. Trained merges
+        score less than the merges they build on, so the two ends change in order of score.
+        """
+        ends, starts, i, j = self.edges(left, True), self.edges(right, False), 0, 0
+        while True:
+            (a, up_a), (b, up_b) = ends[i], starts[j]
+            both = self.scores.get(a + b)
+            if both is not None and both > up_a and both >= up_b:
+                return False
+            if up_a == up_b == -math.inf:
+                return True
+            if up_a >= up_b:
+                i += 1
+            else:
+                j += 1
+
+    def _last(self, word: str, end: int, lasts: list[str], sums: list[float]) -> tuple[int, float]:
         """Start of the last piece of the best segmentation of ``word[:end]``, and its score."""
         best = None
-        for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
+        for start in range(max(0, end - self.longest.get(word[max(0, end - 3) : end], 2)), end):
             piece = word[start:end]
             if piece not in self.scores and end - start > 1:
                 continue
             if not self.merges:
-                score = states[start][1] + self.scores.get(piece, -1e9)
+                score = sums[start] + self.scores.get(piece, -1e9)
                 if best is None or score > best[1]:
                     best = start, score
-            elif (end - start == 1 or self.whole(piece)) and (not start or self.apart(word[states[start][0] : start], piece)):
+            elif (not start or self.apart(lasts[start], piece)) and self.whole(piece):
                 return start, 0.0
         return best
 
-    def segment(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each distinct word with its pieces, in sorted order."""
-        states, last = [(0, 0.0)], ""
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each distinct word with its ids as 32-bit numbers, in sorted order.
+
+        The lists hold, for every prefix of the word at hand, its last piece, score and ids.
+        """
+        lasts, sums, ids, before = [""], [0.0], [b""], ""
         for word in sorted(set(words)):
-            shared = next((i for i, (a, b) in enumerate(zip(word, last)) if a != b), min(len(word), len(last)))
-            del states[shared + 1 :]
+            shared = len(commonprefix((before, word)))
+            del lasts[shared + 1 :], sums[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                states.append(self._state(word, end, states))
-            parts, end = [], len(word)
-            while end:
-                parts.append(word[states[end][0] : end])
-                end = states[end][0]
-            yield word, parts[::-1]
-            last = word
+                start, score = self._last(word, end, lasts, sums)
+                piece = word[start:end]
+                lasts.append(piece)
+                sums.append(score)
+                ids.append(ids[start] + (self.ids.get(piece) or self._unknown(piece)))
+            yield word, ids[-1]
+            before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of whole texts. Words also end where no piece holds both characters around a cut,
@@ -98,19 +136,16 @@ class PieceEncoder:
             self.known = {}
         ends = {w: w[-1] for w in distinct.difference(self.known) if len(w) > 1 and w[-2:] not in self.joined}
         new = {w[:-1] if w in ends else w for w in distinct} | set(ends.values())
-        for word, parts in self.segment(new.difference(self.known)):
-            self.known[word] = np.array([i for p in parts for i in self._piece_ids(p)], np.int32).tobytes()
+        self.known.update(self.segment(new.difference(self.known)))
         for word, end in ends.items():
             self.known[word] = self.known[word[:-1]] + self.known[end]
         return [None if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.model.unk_id()]
+    def _unknown(self, character: str) -> bytes:
+        return _numbers([self.bytes[b] for b in character.encode()] if self.bytes else [self.model.unk_id()])
 
     def decode(self, ids: list[int] | None) -> str | None:
-        return None if ids is None else self.model.decode([int(i) for i in ids])
+        return None if ids is None else self.model.decode(list(ids))
 
 
 @cache

@@ -1,5 +1,6 @@
 import itertools
 
+import numpy as np
 import pytest
 
 from meterline.llm.jobs import document_languages, document_toxicity, tokenizer_file
@@ -77,4 +78,5 @@ def test_scores_give_the_best_segmentation(word):
             total = sum(encoder.scores[p] for p in parts)
             best = max(best or (total, parts), (total, parts))
     (_, got), = encoder.segment([word])
-    assert sum(encoder.scores[p] for p in got) == best[0]
+    parts = [encoder.model.id_to_piece(i) for i in np.frombuffer(got, np.int32).tolist()]
+    assert "".join(parts) == word and sum(encoder.scores[p] for p in parts) == best[0]
