@@ -138,9 +138,9 @@ def trips_by_hour(star: DataFrame) -> DataFrame:
     return counts.select("hour", hour_label("hour").alias("hour_label"), "trips").orderBy("hour")
 
 
-def _breakdown_counts(star: DataFrame, keys: dict[str, object], with_totals: bool = False) -> DataFrame:
+def _breakdown_counts(star: DataFrame, keys: dict[str, object]) -> DataFrame:
     """Counts of several one-key breakdowns in one pass (grouping sets): breakdown, value,
-    trips (and the sum and count of non-NULL totals when ``with_totals``).
+    trips, and the sum and count of non-NULL totals.
 
     One scan, one partially aggregated shuffle and one projection serve every breakdown:
     each grouped row is labelled by its grouping id instead of filtering the result once
@@ -151,10 +151,12 @@ def _breakdown_counts(star: DataFrame, keys: dict[str, object], with_totals: boo
     keyed = star.select(
         *[F.col(c).alias(k) if isinstance(c, str) else c.alias(k) for k, c in keys.items()], "total_amount"
     )
-    aggs = [F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("_gid")]
-    if with_totals:
-        aggs += [F.sum("total_amount").alias("total_sum"), F.count("total_amount").alias("total_n")]
-    grouped = keyed.groupingSets([[k] for k in names], *names).agg(*aggs)
+    grouped = keyed.groupingSets([[k] for k in names], *names).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.grouping_id().alias("_gid"),
+        F.sum("total_amount").alias("total_sum"),
+        F.count("total_amount").alias("total_n"),
+    )
     gid = {k: (1 << n) - 1 - (1 << (n - 1 - i)) for i, k in enumerate(names)}
     breakdown = None
     value = None
@@ -162,21 +164,26 @@ def _breakdown_counts(star: DataFrame, keys: dict[str, object], with_totals: boo
         hit = F.col("_gid") == gid[k]
         breakdown = F.when(hit, F.lit(k)) if breakdown is None else breakdown.when(hit, F.lit(k))
         value = F.when(hit, F.col(k).cast("string")) if value is None else value.when(hit, F.col(k).cast("string"))
-    extra = ["total_sum", "total_n"] if with_totals else []
-    return grouped.select(breakdown.alias("breakdown"), value.alias("value"), "trips", *extra).where(
-        F.col("value").isNotNull()
-    )
+    return grouped.select(
+        breakdown.alias("breakdown"), value.alias("value"), "trips", "total_sum", "total_n"
+    ).where(F.col("value").isNotNull())
 
 
 def dashboard_time_breakdowns(star: DataFrame) -> DataFrame:
-    """The month, week-label, day and hour breakdowns as breakdown, value, label, trips."""
+    """The month, week-label, day and hour breakdowns as breakdown, value, label, trips.
+
+    Trips are first counted by all four together, which leaves a few rows for each hour
+    of a year; only those rows are then spread over the breakdowns.
+    """
     keys = {
         "month": F.col("month"),
         "week": F.when(F.col("week").between(1, 7), F.col("week")),
         "day": F.col("day"),
         "hour": F.col("hour"),
     }
-    counts = _breakdown_counts(star, keys).withColumn("value", F.col("value").cast("int"))
+    by_hour = star.groupBy(*[c.cast("int").alias(k) for k, c in keys.items()]).agg(F.count(F.lit(1)).alias("trips"))
+    spread = by_hour.unpivot("trips", list(keys), "breakdown", "value").where(F.col("value").isNotNull())
+    counts = spread.groupBy("breakdown", "value").agg(F.sum("trips").alias("trips"))
     label = (
         F.when(F.col("breakdown") == "month", month_label("value"))
         .when(F.col("breakdown") == "week", weekday_label("value"))
@@ -202,7 +209,7 @@ def peak_values(star: DataFrame) -> DataFrame:
         "dropoff_zone": F.col("zone_dropoff"),
         "vendor_trips": F.col("vendor_name"),
     }
-    counts = _breakdown_counts(star, keys, with_totals=True)
+    counts = _breakdown_counts(star, keys)
     mean = F.round(F.col("total_sum") / F.col("total_n").cast("decimal(20,0)"), 2)
     vendor_mean = F.when((F.col("breakdown") == "vendor_trips") & (F.col("total_n") > 0), mean)
     per = counts.groupBy("breakdown").agg(
