@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, distinct_documents, run, without_boilerplate
 from tests.llm.conftest import prose
 
 
@@ -29,3 +29,11 @@ def test_run_packs_what_the_stages_keep(spark, scratch):
     rows = [(i, prose(i, 50) + '\npassword = "0123456789abc"', "en", "s", 1) for i in range(6)] + [(6, prose(0, 50), "en", "s", 1), (7, "123", "en", "s", 3)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     assert sorted(r.doc_id for r in run(spark, scratch).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_one_of_many_copies_keeps_its_text(spark):
+    article = "\n".join(prose(i, 12) for i in range(12))
+    rows = [(i, article + f"\nread {i} times" * (i % 2), "s") for i in range(20)] + [(i, prose(i), "s") for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in distinct_documents(spark, without_boilerplate(spark, docs, ""), "").collect()}
+    assert got == {0: article} | {i: t for i, t, _ in rows[20:]}
