@@ -92,12 +92,14 @@ def nearest_codes(table: DataFrame, queries: str, k: int = 10, id_column: str =
 
     Codes are binary, of whole 16-bit segments; those of another length never meet. Returns
     query_id, rank from 1, the id and the distance, ties by smaller id; a row never finds its
-    own id. Rows with a null id or a null or empty code take no part. Of equal codes only the
-    ``k`` + 1 smallest ids are candidates, since no others can be among the nearest. Codes
-    and queries meet in blocks of bounded size. Other columns are ignored.
+    own id. Rows with a null id or a null or empty code take no part, and rows that repeat both
+    id and code count once. Of equal codes only the ``k`` + 1 smallest ids are candidates,
+    since no others can be among the nearest. Codes and queries meet in blocks of bounded
+    size. Other columns are ignored.
     """
     rows = table.select(F.col(id_column).cast("bigint").alias("id"), F.col(code_column).alias("code"), F.coalesce(F.expr(queries), F.lit(False)).alias("asks"))
     rows = rows.where("id is not null and length(code) > 0").withColumn("size", F.length("code"))
+    rows = rows.groupBy("id", "code", "size").agg(F.max("asks").alias("asks"))
     copies = Window.partitionBy("code").orderBy("id")
     known = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").withColumn("asks", F.lit(False))
     both = Steps(table, "codes").keep("codes", known.unionByName(rows.where("asks")))

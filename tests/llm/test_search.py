@@ -70,3 +70,9 @@ def test_codes_match_brute_force(table):
             best = [i for i in np.lexsort((ids, far)) if ids[i] != q][:10]
             assert got[block, q] == [(int(ids[i]), int(far[i])) for i in best]
     assert nearest_codes(codes.limit(0), "vec_id % 50 = 0").count() == 0
+
+
+def test_repeated_codes_count_once(table):
+    codes = table.where("vec_id < 600 or vec_id between 5000 and 5100").selectExpr("vec_id", f"{sign_codes('embedding')} as code")
+    once, twice = [sorted(nearest_codes(t, "vec_id % 50 = 0").collect()) for t in (codes, codes.unionByName(codes))]
+    assert len(once) == 10 * 14 and twice == once
