@@ -171,14 +171,15 @@ def nearest_vectors(table: DataFrame, queries: str, k: int = 20, id_column: str
     ``queries`` is a condition on the id column. Returns query_id, rank from 1, the id and the
     score; ties go to the smaller id, and a row never finds its own id. Rows with a null id,
     and vectors that are null, zero, of another length than the most frequent one, or hold a
-    null or a value that is not finite, take no part. Of equal vectors only the ``k`` + 1
-    smallest ids are candidates, since no others can be among the nearest. Other columns are
-    ignored.
+    null or a value that is not finite, take no part. Rows that repeat both id and vector
+    count once. Of equal vectors only the ``k`` + 1 smallest ids are candidates, since no
+    others can be among the nearest. Other columns are ignored.
     """
     steps = Steps(table, "nearest")
-    rows = table.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.coalesce(F.expr(queries), F.lit(False)).alias("asks"))
+    rows = table.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"), F.coalesce(F.expr(queries), F.lit(False)).alias("asks"))
     sound = "id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and abs(x) < double('infinity'))"
-    rows = rows.where(sound)
+    rows = steps.keep("rows", rows.where(sound).groupBy("id", "vector").agg(F.max("asks").alias("asks")))
+    rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").head(1)
     if not lengths:
         return table.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_column} bigint, score double")

@@ -76,3 +76,9 @@ def test_repeated_codes_count_once(table):
     codes = table.where("vec_id < 600 or vec_id between 5000 and 5100").selectExpr("vec_id", f"{sign_codes('embedding')} as code")
     once, twice = [sorted(nearest_codes(t, "vec_id % 50 = 0").collect()) for t in (codes, codes.unionByName(codes))]
     assert len(once) == 10 * 14 and twice == once
+
+
+def test_repeated_vectors_count_once(table):
+    few = table.where("vec_id < 600 or vec_id between 5000 and 5100")
+    once, twice = [{(r.query_id, r.rank): r.vec_id for r in nearest_vectors(t, "vec_id % 20 = 0").collect()} for t in (few, few.unionByName(few))]
+    assert len(once) == 20 * 35 and twice == once
