@@ -40,14 +40,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all without an id."""
-    kept = Steps(docs, "distinct").keep("ids", near_duplicates(docs).where("kept and doc_id is not null").groupBy("doc_id").count())
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    chosen = packed.join(kept.select(F.col("doc_id").alias("id"), "count"), "id", "left").where("count is not null or id is null")
-    if kept.where("count > 1").isEmpty():
-        return chosen.select("doc.*")
-    repeated = chosen.where("count > 1").groupBy("id").agg(F.first("doc").alias("doc"))
-    return chosen.where("count = 1 or id is null").select("doc.*").unionByName(repeated.select("doc.*"))
+    """Keep one document of each group of near duplicates.
+
+    Every row is judged by its own text, also where ids are missing or repeated.
+    """
+    steps = Steps(docs, "distinct")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("row"))
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        rows = steps.keep("rows", rows.withColumn("row", F.monotonically_increasing_id()))
+    found = near_duplicates(rows.select("row", "doc.text"), "row")
+    kept = steps.keep("kept", found.where("kept").select(F.col("doc_id").alias("row")))
+    return rows.join(kept, "row").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,3 +37,9 @@ def test_one_of_many_copies_keeps_its_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in distinct_documents(spark, without_boilerplate(spark, docs, ""), "").collect()}
     assert got == {0: article} | {i: t for i, t, _ in rows[20:]}
+
+
+def test_documents_are_distinct_without_sound_ids(spark):
+    a, b, c = prose(1), prose(2), prose(3)
+    docs = spark.createDataFrame([(None, a), (None, a), (5, b), (5, c), (6, a), (None, None)], "doc_id long, text string")
+    assert sorted(str(r.text) for r in distinct_documents(spark, docs, "").collect()) == sorted([a, b, c, "None"])
