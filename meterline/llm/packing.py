@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
     For tokenizers that ignore case and white space: each distinct word is encoded once and
-    remembered. A comma or full stop after a letter at a word's end is a token of its own.
+    remembered. A comma or full stop after a letter at a word's end is a token of its own, unless
+    normalizing leaves a mark behind the letter. Special tokens are matched with their case.
     """
 
     def __init__(self, path: str):
@@ -45,9 +47,9 @@ class WordEncoder:
     def _ids(self, word: str) -> bytes:
         found = self.known.get(word)
         if found is None:
-            if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            if word[-1:] in (",", ".") and word[-2:-1].isalpha() and len(normalize("NFC", word[-2]).lower()) == 1:
                 found = self._ids(word[:-1]) + self._ids(word[-1])
-            elif word.isascii() and not word.islower() and word != word.lower():
+            elif word.isascii() and "<|" not in word and not word.islower() and word != word.lower():
                 found = self._ids(word.lower())
             else:
                 found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from meterline.llm.jobs import tokenizer_file
-from meterline.llm.packing import best_fit, empty_bins, pack_documents, packed_sequences
+from meterline.llm.packing import WordEncoder, best_fit, empty_bins, pack_documents, packed_sequences
 from tests.llm.conftest import prose
 
 FILE = tokenizer_file("word_bpe_49k.json")
@@ -65,3 +65,9 @@ def test_local_search_never_overfills():
         bins = empty_bins(sizes, start, 100)
         assert np.bincount(bins, sizes).max() <= 100
         assert len(set(bins.tolist())) <= len(set(start.tolist()))
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    encoder = WordEncoder(FILE)
+    for text in ("ab\u0130, c", "\u0915\u0958, c", "a <|ENDOFTEXT|> b", "River, STONE. x"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
