@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import boilerplate, hamming, language, near_duplicates, nearest, packing, pieces, secrets, toxicity, warc
+from meterline.llm import boilerplate, close_vectors, hamming, language, near_duplicates, nearest, negatives, packing, pieces, runs, secrets, toxicity, warc
 from meterline.sources.tables import read_table
 
 CAPTURED = "2024-01-01T00:00:00Z"
@@ -88,3 +88,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.learn_languages(docs.where(_fold("doc_id", 5) != 0))
     return language.identify_languages(docs.drop("lang"), model).select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the run that repeats most often, and
+    digests of all runs and of the text without the repeats.
+
+    The first of the runs with the largest length over period is shown; without runs it is null.
+    """
+    found = runs.periodic_runs(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    more = "best is null or run.length * best.period > best.length * run.period"
+    best = F.expr(f"aggregate(runs, cast(null as struct<start:bigint,length:bigint,period:bigint>), (best, run) -> if({more}, run, best))")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def training_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest rows of its label to every fiftieth vector."""
+    return negatives.hard_negatives(vectors, "vec_id % 50 = 0")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies with its label, their group and the one to keep."""
+    return close_vectors.close_vectors(read_table(spark, data_dir, "embeddings"))
