@@ -27,7 +27,7 @@ BLOCK = 8_192
 ANCHORS = 4_096
 SCALE = 256
 _READ = 8
-_WINDOWS = "array<struct<id:bigint,score:bigint,low:bigint,high:bigint>>"
+_POSITIVES = "array<struct<id:bigint,score:bigint>>"
 _FOUND = "anchor_id bigint, positive_id bigint, positive_score bigint, id bigint, score bigint"
 
 
@@ -59,8 +59,12 @@ class Columns:
         return rows, scores
 
 
-def _scanned(k: int, keys: list[str]):
-    """The best rows of each block for the windows of all anchors that visit it."""
+def _scanned(k: int, keys: list[str], percents: tuple[int, int]):
+    """The best rows of each block for all anchors that visit it.
+
+    Anchors without positives look for other rows. Those with positives look for rows of other
+    labels that score between two percentages of a positive's score.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, keys):
@@ -73,18 +77,19 @@ def _scanned(k: int, keys: list[str]):
                 continue
             columns, found = Columns(vectors[known]), []
             for i in np.flatnonzero(asks).tolist():
-                windows = group.column("windows")[i].as_py()
-                if windows is None:
-                    rows, windows = np.flatnonzero(ids[known] != ids[i]), [{"id": None, "score": None, "low": -(2**62), "high": 2**62}]
+                positives = group.column("positives")[i].as_py()
+                if positives is None:
+                    rows, windows = np.flatnonzero(ids[known] != ids[i]), [(None, None, -(2**62), 2**62)]
                 else:
                     rows = np.flatnonzero(labels[known] != labels[i])
-                lows, highs = [np.array([w[end] for w in windows], vectors.dtype) for end in ("low", "high")]
+                    windows = [(p["id"], p["score"], -(-percents[0] * p["score"] // 100), percents[1] * p["score"] // 100) for p in positives]
+                lows, highs = [np.array([w[end] for w in windows], vectors.dtype) for end in (2, 3)]
                 rows, scores = columns.best(rows, vectors[i], lows, highs, k)
                 rows = ids[known[rows]]
-                for w, low, high in zip(windows, lows, highs):
+                for (positive, score, _, _), low, high in zip(windows, lows, highs):
                     inside = np.flatnonzero((scores >= low) & (scores <= high))
                     inside = inside[np.lexsort((rows[inside], -scores[inside]))][:k]
-                    found += [(int(ids[i]), w["id"], w["score"], int(rows[j]), int(scores[j])) for j in inside]
+                    found += [(int(ids[i]), positive, score, int(rows[j]), int(scores[j])) for j in inside]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 5)], names=["anchor_id", "positive_id", "positive_score", "id", "score"])
 
     return run
@@ -94,8 +99,8 @@ def _sized(rows: Column, per_task: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(rows / per_task))
 
 
-def _best(dealt: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best known rows for every window of the rows that ask.
+def _best(dealt: DataFrame, k: int, percents: tuple[int, int] = (0, 0)) -> DataFrame:
+    """The ``k`` best known rows for the rows that ask, or for each of their positives.
 
     ``dealt`` tells how many ``blocks`` of known rows and ``turns`` of asking rows a group has.
     """
@@ -103,18 +108,11 @@ def _best(dealt: DataFrame, k: int) -> DataFrame:
     dealt = dealt.withColumn("block", F.explode(F.when(F.col("asks"), every("blocks")).otherwise(own("blocks"))))
     dealt = dealt.withColumn("turn", F.explode(F.when(F.col("asks"), own("turns")).otherwise(every("turns"))))
     keys = ["group", "block", "turn"]
-    found = dealt.select(*keys, "id", "label", "vector", "asks", "windows").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_scanned(k, keys), _FOUND)
+    found = dealt.select(*keys, "id", "label", "vector", "asks", "positives").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_scanned(k, keys, percents), _FOUND)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _percent(percent: int, up: bool) -> str:
-    """That share of ``score`` as a whole number, rounded up or down without fractions."""
-    sign = "-" if up else ""
-    part = f"({sign}{percent} * score)"
-    return f"{sign}(({part} - pmod({part}, 100)) div 100)"
-
-
 def hard_negatives(
     table: DataFrame, anchors: str, positives: int = 5, negatives: int = 3, least_percent: int = 50, most_percent: int = 95,
     id_column: str = "vec_id", label_column: str = "label", vector_column: str = "embedding", scale: int = SCALE, block: int = BLOCK,
@@ -144,11 +142,10 @@ def hard_negatives(
     known, anchors = [r.drop("anchor").withColumn("asks", F.lit(asks)) for r, asks in ((rows, False), (rows.where("anchor"), True))]
 
     labels = rows.groupBy("label").agg(_sized(F.count("*"), block).alias("blocks"), _sized(F.count_if("anchor"), ANCHORS).alias("turns"), F.bool_or("anchor").alias("asked"))
-    own = known.unionByName(anchors).join(labels.where("asked"), "label").withColumns({"group": F.col("label"), "windows": F.lit(None).cast(_WINDOWS)})
-    near = _best(own, positives).withColumns({"low": F.expr(_percent(least_percent, True)), "high": F.expr(_percent(most_percent, False))})
-    windows = F.collect_list(F.struct("id", "score", "low", "high")).cast(_WINDOWS).alias("windows")
-    near = steps.keep("positives", near.where("low <= high").groupBy(F.col("anchor_id").alias("id")).agg(windows))
+    own = known.unionByName(anchors).join(labels.where("asked"), "label").withColumns({"group": F.col("label"), "positives": F.lit(None).cast(_POSITIVES)})
+    near = _best(own, positives).groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).cast(_POSITIVES).alias("positives"))
+    near = steps.keep("positives", near)
 
-    every = known.withColumn("windows", F.lit(None).cast(_WINDOWS)).unionByName(anchors.join(near, "id"))
-    found = _best(every.withColumns({"group": F.lit(0), "blocks": _sized(F.lit(count), block), "turns": _sized(F.lit(asking), ANCHORS)}), negatives)
+    every = known.withColumn("positives", F.lit(None).cast(_POSITIVES)).unionByName(anchors.join(near, "id"))
+    found = _best(every.withColumns({"group": F.lit(0), "blocks": _sized(F.lit(count), block), "turns": _sized(F.lit(asking), ANCHORS)}), negatives, (least_percent, most_percent))
     return found.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
