@@ -64,8 +64,8 @@ def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(encoded, model).select("doc_id", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, decoded="decoded")
+    return encoded.select("doc_id", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

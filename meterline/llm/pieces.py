@@ -17,16 +17,17 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
-_CACHED_WORDS = 500_000
-_ROWS = 1_000
+_CACHED_WORDS = 200_000
+_SLICE_BYTES = 1 << 20
+_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
 def _numbers(ids: list[int]) -> bytes:
@@ -46,9 +47,12 @@ class PieceEncoder:
         self.scores = {p: model.get_score(i) for p, i in plain}
         self.ids = {p: _numbers([i]) for p, i in plain}
         self.bytes = {int(p[3:5], 16): i for p, i in pieces if model.is_byte(i)}
-        self.longest: dict[str, int] = {}
+        self.trie: dict = {}  # a node holds the next nodes by character, and its piece under ""
         for piece in self.scores:
-            self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 1))
+            node = self.trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = piece
         self.apart = lru_cache(1 << 18)(self._apart)
         self.edges = lru_cache(None)(self._edge)
         self.whole = lru_cache(None)(lambda piece: len(self._merged(piece)) == 1)
@@ -94,37 +98,46 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def _last(self, word: str, end: int, lasts: list[str], sums: list[float]) -> tuple[int, float]:
-        """Start of the last piece of the best segmentation of ``word[:end]``, and its score."""
+    def _last(self, started: list[tuple[int, dict]], states: list[tuple]) -> tuple[int, str, float] | None:
+        """Start, text and score of the last piece of the best segmentation that ends here.
+
+        ``started`` holds the trie nodes that the text since each start leads to.
+        """
         best = None
-        for start in range(max(0, end - self.longest.get(word[max(0, end - 3) : end], 2)), end):
-            piece = word[start:end]
-            if piece not in self.scores and end - start > 1:
+        for start, node in started:
+            if "" not in node:
                 continue
+            piece = node[""]
             if not self.merges:
-                score = sums[start] + self.scores.get(piece, -1e9)
-                if best is None or score > best[1]:
-                    best = start, score
-            elif (not start or self.apart(lasts[start], piece)) and self.whole(piece):
-                return start, 0.0
+                score = states[start][1] + self.scores[piece]
+                if best is None or score > best[2]:
+                    best = start, piece, score
+            elif (not start or self.apart(states[start][0], piece)) and self.whole(piece):
+                return start, piece, 0.0
         return best
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids as 32-bit numbers, in sorted order.
 
-        The lists hold, for every prefix of the word at hand, its last piece, score and ids.
+        ``states`` holds for every prefix of the word at hand its last piece, score and ids, and
+        the pieces that may still grow: their starts and their nodes in the trie of pieces.
         """
-        lasts, sums, ids, before = [""], [0.0], [b""], ""
+        trie, before = self.trie, ""
+        states = [("", 0.0, b"", [(0, trie)])]
         for word in sorted(set(words)):
-            shared = len(commonprefix((before, word)))
-            del lasts[shared + 1 :], sums[shared + 1 :], ids[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                start, score = self._last(word, end, lasts, sums)
-                piece = word[start:end]
-                lasts.append(piece)
-                sums.append(score)
-                ids.append(ids[start] + (self.ids.get(piece) or self._unknown(piece)))
-            yield word, ids[-1]
+            end = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                end += 1
+            del states[end + 1 :]
+            for character in word[end:]:
+                started = [(start, node[character]) for start, node in states[end][3] if character in node]
+                start, piece, score = self._last(started, states) or (end, character, states[end][1] - 1e9)
+                end += 1
+                started.append((end, trie))
+                states.append((piece, score, states[start][2] + (self.ids.get(piece) or self._unknown(piece)), started))
+            yield word, states[end][2]
             before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
@@ -144,8 +157,8 @@ class PieceEncoder:
     def _unknown(self, character: str) -> bytes:
         return _numbers([self.bytes[b] for b in character.encode()] if self.bytes else [self.model.unk_id()])
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        return None if ids is None else self.model.decode(list(ids))
+    def decode(self, ids: Iterable[int] | None) -> str | None:
+        return None if ids is None else self.model.decode(np.asarray(ids, np.int32).tolist())
 
 
 @cache
@@ -154,31 +167,46 @@ def piece_encoder(path: str, merges: bool) -> PieceEncoder:
     return PieceEncoder(path, merges)
 
 
-def _mapped(path: str, merges: bool, method: str, source: str, into: str, kind: pa.DataType):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(path, merges)
-        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
-            values = batch.column(source).to_pylist()
-            done = encoder.encode(values) if method == "encode" else [encoder.decode(v) for v in values]
-            kept = [n for n in batch.schema.names if n != into]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(done, kind)], names=[*kept, into])
-
-    return run
-
-
-def _with(docs: DataFrame, into: str, kind: str) -> str:
-    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != into] + [f"`{into}` {kind}"])
+def _slices(column: pa.Array) -> Iterator[pa.Array]:
+    """The column in parts of about ``_SLICE_BYTES``, so that a part's words fit in memory."""
+    ends = pc.cumulative_sum(pc.fill_null(pc.binary_length(column), 0).cast(pa.int64())).to_numpy()
+    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=0)).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(column)]):
+        if end > start:
+            yield column.slice(start, end - start)
 
 
-def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", into: str = "ids", merges: bool = True) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", into: str = "ids", decoded: str | None = None, merges: bool = True) -> DataFrame:
     """``docs`` with the piece ids of every whole text; ``merges`` tells a BPE from a unigram model.
 
-    A null text has null ids, an empty one none. Other columns pass through; one named like
-    ``into`` is replaced.
+    A null text has null ids, an empty one none. ``decoded`` names a further column for the text
+    that the ids stand for, made in the same pass. Other columns pass through; those named like
+    the new ones are replaced.
     """
-    return docs.mapInArrow(_mapped(model, merges, "encode", text_column, into, pa.list_(pa.int32())), _with(docs, into, "array<int>"))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(model, merges)
+        for column in batches:
+            parts = [pa.array([], _ENCODED)]
+            for part in _slices(column):
+                ids = encoder.encode(part.to_pylist())
+                texts = [encoder.decode(i) for i in ids] if decoded else [None] * len(ids)
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())], fields=list(_ENCODED)))
+            yield pa.concat_arrays(parts)
+
+    found = docs.withColumn("_pieces", encode(text_column))
+    found = found.withColumn(into, F.col("_pieces.ids"))
+    return (found.withColumn(decoded, F.col("_pieces.decoded")) if decoded else found).drop("_pieces")
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text that ids stand for; null ids give null. Other columns pass through."""
-    return docs.mapInArrow(_mapped(model, True, "decode", ids_column, into, pa.string()), _with(docs, into, "string"))
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(model, True)
+        for column in batches:
+            yield pa.array([encoder.decode(ids) for ids in column.to_pylist()], pa.string())
+
+    return docs.withColumn(into, decode(ids_column))
