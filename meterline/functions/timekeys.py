@@ -71,6 +71,11 @@ def calendar_parts_sql(ts: str) -> dict[str, str]:
     }
 
 
+def key_date_sql(key: str) -> str:
+    """The wall-clock date of an epoch-second key."""
+    return f"date_from_unix_date(CAST(div({key} - pmod({key}, 86400), 86400) AS INT))"
+
+
 def key_parts_sql(key: str) -> dict[str, str]:
     """Calendar parts of an epoch-second key, as int expressions, without building a timestamp.
 
@@ -79,8 +84,7 @@ def key_parts_sql(key: str) -> dict[str, str]:
     functions on that date give year, month, day, ISO week, quarter and weekday. This equals
     ``calendar_parts_sql(second_start_sql(key))`` and is much cheaper per row.
     """
-    days = f"CAST(div({key} - pmod({key}, 86400), 86400) AS INT)"
-    date = f"date_from_unix_date({days})"
+    date = key_date_sql(key)
     return {
         "year": f"year({date})",
         "month": f"month({date})",

@@ -260,16 +260,6 @@ def cancellation_rate_by_month(fact: DataFrame) -> DataFrame:
     return agg.withColumn("cancellation_rate", _rate(F.col("zero_total_trips"), F.col("trips")))
 
 
-def monthly_kpis(fact: DataFrame) -> DataFrame:
-    """Headline figures per file month: trips, revenue, zero-total trips and rate."""
-    agg = fact.groupBy("source_month").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _revenue().alias("total_revenue"),
-        F.count_if(F.col("total_amount") == 0).alias("zero_total_trips"),
-    )
-    return agg.withColumn("cancellation_rate", _rate(F.col("zero_total_trips"), F.col("trips")))
-
-
 def payment_share_by_month(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """Trips per file month and payment method, with the method's share of the month.
 

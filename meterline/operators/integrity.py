@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.money import money_problem, money_problem_sql
@@ -280,3 +280,32 @@ def null_deleted_payments(fact: DataFrame, requests: DataFrame) -> DataFrame:
         for c in fact.columns
     ]
     return joined.select(*cols)
+
+
+def measure_problems(fact: DataFrame) -> DataFrame:
+    """Fact rows with ``problems``: which of their times and amounts contradict each other.
+
+    Amounts are exact decimals, so a cent of difference between the total and the sum of the other
+    amounts (NULL counts as 0) is a mismatch. A trip without problems has an empty array.
+    """
+    parts = " + ".join(f"coalesce({c}, 0)" for c in AMOUNT_COLUMNS if c != "total_amount")
+    rules = {
+        "dropoff_before_pickup": "id_time_dropoff < id_time_pickup",
+        "missing_total": "total_amount IS NULL",
+        "negative_total": "total_amount < 0",
+        "total_mismatch": f"total_amount <> {parts}",
+    }
+    flags = ", ".join(f"CASE WHEN {rule} THEN '{name}' END" for name, rule in rules.items())
+    return fact.selectExpr("*", f"array_compact(array({flags})) AS problems")
+
+
+def fact_measure_audit(checked: DataFrame) -> DataFrame:
+    """Trips per file month and problem, and their share of all trips of the month.
+
+    A trip counts under each of its problems. Trips with equal problems combine first, so the
+    month's total comes from the same pass.
+    """
+    kinds = checked.groupBy("source_month", "problems").agg(F.count(F.lit(1)).alias("trips"))
+    kinds = kinds.withColumn("all", F.sum("trips").over(Window.partitionBy("source_month")))
+    counts = kinds.select("source_month", F.explode("problems").alias("problem"), "trips", "all").groupBy("source_month", "problem", "all").agg(F.sum("trips").alias("trips"))
+    return counts.selectExpr("source_month", "problem", "trips", "trips / all * 100 AS share_pct")

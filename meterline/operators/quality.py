@@ -213,7 +213,7 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame | None], checks:
     """Grade every check: table_name, check_type, column_name, metric_value, severity, outcome.
 
     When a table of the suite is missing, no check is evaluated and the report holds one
-    'table_gate' row per table instead (metric 1 when present).
+    'table_gate' row per table instead (metric 1 when missing).
     """
     checks = checks or default_suite()
     suite_tables = sorted({c.table for c in checks}, key=lambda t: MART_TABLES.index(t) if t in MART_TABLES else 99)
@@ -223,7 +223,7 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame | None], checks:
             "table_name",
             F.lit("table_gate").alias("check_type"),
             F.lit(None).cast("string").alias("column_name"),
-            F.col("present").cast("bigint").alias("metric_value"),
+            (~F.col("present")).cast("bigint").alias("metric_value"),
             F.lit("fail").alias("severity"),
             F.when(F.col("present"), F.lit("pass")).otherwise(F.lit("fail")).alias("outcome"),
         )

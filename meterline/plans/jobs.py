@@ -9,14 +9,16 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.files import is_parquet_name
-from meterline.operators import analytics, dimensions, integrity, lakeops, quality, sketches
+from meterline.functions.files import is_parquet_name, month_of_file
+from meterline.operators import analytics, demand, dimensions, integrity, lakeops, quality, sketches, travel
 from meterline.plans import loads
 from meterline.plans.mart import (
     DIMENSION_KEYS,
@@ -26,9 +28,9 @@ from meterline.plans.mart import (
     MartValidationError,
     build_mart,
     catalog_tables,
-    create_mart,
     quarantine_of,
     read_mart,
+    register_mart,
     table_path,
     write_mart,
 )
@@ -205,6 +207,42 @@ def vendor_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.vendor_trip_duration(fact_of(spark, data_dir))
 
 
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile seconds between each pair of zones."""
+    return travel.zone_travel_times(fact_of(spark, data_dir))
+
+
+def _demand_rollup(build: MartBuild) -> DataFrame:
+    """The trips per file month, zone, date and hour, written once for the steps that read them."""
+    path = f"{run_folder(build.spark, 'demand')}/hourly_trips"
+    overwrite_table(demand.hourly_trips(build.fact), path)
+    return build.spark.read.parquet(path)
+
+
+def demand_spike_days(spark: SparkSession, data_dir: str, threshold: float = demand.DEFAULT_THRESHOLD) -> DataFrame:
+    """Days on which a pickup zone had far more trips than usual for the weekday."""
+    return demand.demand_spikes(_demand_rollup(declared_mart(spark, data_dir)), threshold)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, target_month: str | None = None) -> DataFrame:
+    """Predicted beside actual trips for every pickup zone, date and hour of a month.
+
+    ``target_month`` is a 'YYYY-MM-01' date, by default the latest file month with trips.
+    """
+    build = declared_mart(spark, data_dir)
+    hourly = _demand_rollup(build)
+    month = dt.date.fromisoformat(target_month) if target_month else hourly.agg(F.max("source_month")).first()[0]
+    return demand.demand_forecast(hourly, build.zone, month or dt.date(1970, 1, 1))
+
+
+def fact_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per file month whose times or amounts contradict each other; the trips themselves
+    are written with all their problems."""
+    checked = integrity.measure_problems(fact_of(spark, data_dir))
+    replace_partitions(checked.where("size(problems) > 0"), f"{run_folder(spark, 'fact_measure_audit')}/flagged_trips")
+    return integrity.fact_measure_audit(checked)
+
+
 # Warehouse and lake.
 
 
@@ -239,6 +277,11 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakeops.lake_inventory(listing(spark, data_dir), warehouse_rows(spark, data_dir), load_log(spark, data_dir))
 
 
+def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many days after its end its files were first offered."""
+    return lakeops.file_arrivals(listing(spark, data_dir), warehouse_rows(spark, data_dir))
+
+
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vendor codes, pickup times and drop-off times of the warehouse."""
     return integrity.distinct_keys(warehouse_rows(spark, data_dir))
@@ -340,11 +383,6 @@ def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_dimension(spark, dimensions.vendor_dimension(warehouse_rows(spark, data_dir)), "dimension_vendor", "id_vendor")
 
 
-def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the payment dimension (absent keys only) and return it."""
-    return _write_dimension(spark, dimensions.payment_dimension(spark), "dimension_payment", "id_payment_type")
-
-
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time dimension and the report of excluded out-of-range seconds."""
     rows = warehouse_rows(spark, data_dir)
@@ -420,6 +458,19 @@ def wide_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def wide_table_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The joined frame of the loaded files, brought up to date with the files offered since.
+
+    ``as_of`` is a time, by default that of the latest offer.
+    """
+    rows, log, offers, lookup = warehouse_rows(spark, data_dir), load_log(spark, data_dir), listing(spark, data_dir), zone_lookup(spark, data_dir)
+    root = run_folder(spark, "wide_table_refresh")
+    held = lakeops.loaded_names(log).withColumn("source_month", month_of_file("file_name"))
+    loads.refresh_wide_table(spark, rows, held, lookup, root)
+    as_of = as_of or str(offers.agg(F.max("offered_at")).first()[0])
+    return loads.refresh_wide_table(spark, rows, lakeops.ingest_candidates(offers, log, as_of), lookup, root)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row counts of the five mart tables."""
     return integrity.table_row_counts(_declared_tables(spark, data_dir))
@@ -535,11 +586,11 @@ def _written_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame |
 
 @contextmanager
 def registered_mart(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, dict[str, DataFrame | None]]]:
-    """Build the mart under a new folder and register its tables in a new catalog database,
-    which is dropped at the end; gives the folder and the catalog's tables."""
+    """Build the mart under a new folder and register the tables found there in a new catalog
+    database, which is dropped at the end; gives the folder and the catalog's tables."""
     root = written_mart(spark, data_dir)
-    database = "mart_" + root.rsplit("-", 1)[-1]
-    create_mart(spark, root, database)
+    database = f"mart_{uuid.uuid4().hex}"
+    register_mart(spark, root, database)
     try:
         yield root, catalog_tables(spark, database)
     finally:
@@ -609,6 +660,13 @@ def approx_distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_seconds(warehouse_rows(spark, data_dir))
 
 
+def distinct_instants_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct seconds of every span of months, from one stored sketch per month."""
+    path = f"{run_folder(spark, 'distinct_instants')}/month_sketches"
+    loads.store_month_sketches(lake_scan(spark, data_dir), path)
+    return sketches.distinct_seconds_by_span(spark.read.parquet(path))
+
+
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ten busiest pickup zone names from a frequent-items sketch."""
     return sketches.approx_top_names(star_rows(spark, data_dir), "zone_pickup")

@@ -186,6 +186,17 @@ def create_mart(spark: SparkSession, root: str, database: str | None = None) ->
                 spark.catalog.recoverPartitions(f"{database}.{table}")
 
 
+def register_mart(spark: SparkSession, root: str, database: str) -> None:
+    """Register the mart tables that exist under ``root`` in a new catalog database, with the
+    columns and types that their files have. Nothing is created where a table is missing."""
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root.rstrip('/')}/_catalog'")
+    for table, frame in read_mart(spark, root).tables().items():
+        if frame is not None:
+            spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{table_path(root, table)}'")
+            if "source_month" in frame.columns:
+                spark.catalog.recoverPartitions(f"{database}.{table}")
+
+
 def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame | None]:
     """The mart tables registered in ``database``; a table missing from the catalog is None."""
     return {

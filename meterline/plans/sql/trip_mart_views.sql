@@ -86,7 +86,8 @@ star AS (
         f.total_amount,
         CASE f.id_payment_type WHEN 0 THEN 'Voided trip' WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash'
             WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' END AS payment_method,
-        CAST(isodow(f.pickup_second) AS INTEGER) AS weekday
+        CAST(isodow(f.pickup_second) AS INTEGER) AS weekday,
+        f.source_month
     FROM fact_times f
     JOIN zones zp ON f.id_zone_pickup = zp.id_zone
     JOIN zones zd ON f.id_zone_dropoff = zd.id_zone

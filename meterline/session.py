@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# The private folder of each local application without a configured one.
+_PRIVATE_FOLDERS: dict[str, str] = {}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "meterline") -> SparkSession:
     """A session configured for the library: UTC wall clock, adaptive execution, no UI.
 
@@ -39,8 +43,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the cluster (``spark.checkpoint.dir``).
 
-    A local session without the setting gets a new private folder, which is then also set as
-    the checkpoint folder. A non-local session without it is an error: a machine-local
+    A local session without the setting gets a new private folder, which serves the whole
+    session, also for checkpoints. A non-local session without it is an error: a machine-local
     folder would not survive executor loss.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -50,8 +54,10 @@ def shared_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-        root = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        application = spark.sparkContext.applicationId
+        if application not in _PRIVATE_FOLDERS:
+            _PRIVATE_FOLDERS[application] = tempfile.mkdtemp(prefix="meterline-")
+        root = _PRIVATE_FOLDERS[application]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -32,17 +32,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "source_mon
 def replace_months(df: DataFrame, months: DataFrame, path: str) -> None:
     """Make ``df`` the table's only rows of ``months`` (source_month); other months stay.
 
-    Months that have rows in the table but none in ``df`` leave it. That is rare, and only
-    then are the other months written again, from a checkpoint.
+    A month that has rows in the table but none in ``df`` is overwritten with an empty file, so a
+    stop in the middle leaves every other month whole, and a rerun completes the work.
     """
-    key = F.coalesce(F.col("source_month").cast("string"), F.lit("")).alias("month")
     existing = read_if_exists(df.sparkSession, path)
     if existing is not None:
-        stale = existing.select(key).distinct().join(months.select(key).distinct(), "month", "left_semi")
-        stale = stale.join(df.select(key).distinct(), "month", "left_anti").checkpoint()
-        if not stale.isEmpty():
-            kept = existing.join(F.broadcast(stale), key == F.col("month"), "left_anti").checkpoint()
-            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_month").parquet(path)
+        key = F.coalesce(F.col("source_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")).alias("month")
+        stale = existing.select(key).distinct().join(months.select(key).distinct(), "month", "left_semi").join(df.select(key).distinct(), "month", "left_anti")
+        for month, in stale.collect():  # at most one row per calendar month
+            existing.drop("source_month").limit(0).write.mode("overwrite").parquet(f"{path}/source_month={month}")
     replace_partitions(df, path)
 
 

@@ -14,10 +14,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="meterline-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="meterline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

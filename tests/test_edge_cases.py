@@ -160,7 +160,7 @@ def test_gate_skips_the_suite_when_a_table_is_missing(spark):
     tables = {"dimension_vendor": spark.createDataFrame([(1, "x")], "id_vendor int, vendor_name string")}
     report = quality.run_suite(spark, tables).collect()
     assert {r.check_type for r in report} == {"table_gate"}
-    assert sum(r.metric_value for r in report) == 1
+    assert {r.table_name for r in report if r.metric_value == 0} == {"dimension_vendor"} and len(report) == 5
 
 
 def test_zone_lookup_unknown_markers_become_null(spark):
