@@ -5,9 +5,11 @@ counts are combined in every task before they are shuffled, so a site that holds
 all pages costs no more than its distinct lines. The dropped lines of a site are few by
 construction, at most its lines per page over ``max_ratio``, and travel as hashes.
 
-Copies of one text repeat its lines too, but those are content. Pages made up almost wholly of
-repeated lines are therefore left out of a second count, which a menu passes by the site's
-other pages and the text of a copied article does not.
+Copies of one text repeat its lines too, but those are content. A second look at the repeated lines
+tells them apart. Pages made up almost wholly of such lines are left out of a second count, which a
+menu passes by the site's other pages and the text of a copied article does not. Where menus fill
+almost all of every page, lines that stand in most of the site's different texts are dropped as
+well: exact copies are one text, and near copies of one article are not most of a site.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from meterline.llm.steps import Steps
 
 MAX_RATIO = 0.08
 MIN_PAGES = 5
+#: A line in so many of a site's different texts belongs to the site, whatever else they hold.
+MOST_TEXTS = 0.5
 #: Pages that share six sevenths of their text with each other are near duplicates.
 COPIED = 6 / 7
 
@@ -47,13 +51,23 @@ def repeated_lines(docs: DataFrame, host_column: str = "source", text_column: st
 
     A line counts once for a page, without the spaces around it, and from ``min_pages`` pages
     on; blank lines never count. It must also pass among the pages that have text of their own
-    beside such lines. Rows without a host belong to no site.
+    beside such lines, or stand in more than ``MOST_TEXTS`` of the site's different texts. Rows
+    without a host belong to no site.
     """
     pages = docs.select(F.col(host_column).alias("host"), F.col(text_column).alias("text")).where("host is not null")
-    keys = _line_keys(F.col("text"))
-    found = Steps(docs, "repeated-lines").keep("lines", _common_lines(pages.select("host", keys.alias("keys")), max_ratio, min_pages))
-    others = pages.join(found, "host").where(_has_own_text(F.col("text"), F.col("lines")))
-    return _common_lines(others.select("host", F.array_intersect(keys, "lines").alias("keys")), max_ratio, min_pages)
+    steps, keys = Steps(docs, "repeated-lines"), _line_keys(F.col("text"))
+    found = steps.keep("lines", _common_lines(pages.select("host", keys.alias("keys")), max_ratio, min_pages))
+    marked = pages.join(found, "host").select(
+        "host", F.xxhash64("text").alias("print"), F.array_intersect(keys, "lines").alias("keys"), _has_own_text(F.col("text"), F.col("lines")).alias("own")
+    )
+    # One row for each different text of a site; copies of it only add to the counts.
+    texts = steps.keep("texts", marked.groupBy("host", "print", "own", "keys").agg(F.count("*").alias("pages")))
+    totals = texts.groupBy("host").agg(F.count("*").alias("texts"), F.sum(F.when(F.col("own"), F.col("pages"))).alias("own_pages"))
+    lines = texts.select("host", "own", "pages", F.explode("keys").alias("line"))
+    lines = lines.groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.sum(F.when(F.col("own"), F.col("pages"))).alias("n_own")).join(totals, "host")
+    on_pages = (F.col("n_own") >= min_pages) & (F.col("n_own") > max_ratio * F.col("own_pages"))
+    in_texts = (F.col("n_texts") >= min_pages) & (F.col("n_texts") > MOST_TEXTS * F.col("texts"))
+    return lines.where(on_pages | in_texts).groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, host_column: str = "source", text_column: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, dropped_column: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ shingle, and a text without words has an empty set.
 Circulant MinHash needs two permutations however many coordinates a signature has: the first
 spreads the shingles over ``SPACE`` places, the second is a table that is shifted by one
 place for each further coordinate. The coordinates of one shingle therefore lie side by side
-in the table, and a signature is the elementwise minimum of such slices.
+in the table, and the elementwise minimum of such slices tells which place comes first for each
+coordinate. The smallest hash in that place is the coordinate, so texts with far more shingles than
+places have unlike signatures too.
 """
 
 from __future__ import annotations
@@ -61,16 +63,20 @@ class CirculantMinHash:
         table = np.random.default_rng(seed).permutation(SPACE).astype(np.uint16)
         around = np.concatenate([table, table[: bands * rows - 1]])
         self.shifted = np.lib.stride_tricks.sliding_window_view(around, bands * rows).copy()
+        self.place_of = np.argsort(table)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """One coordinate per shift of the second permutation (shingles: not empty)."""
+        """One coordinate per shift of the second permutation (shingles: sorted, not empty)."""
         places = (shingles >> np.uint64(48)).astype(np.int64)
+        least = np.flatnonzero(np.diff(places, prepend=-1))  # the smallest hash of every place
+        places = places[least]
         parts = [np.take(self.shifted, places[i : i + _CHUNK], axis=0).min(axis=0) for i in range(0, len(places), _CHUNK)]
-        return np.minimum.reduce(parts)
+        first = (self.place_of[np.minimum.reduce(parts)] - np.arange(self.bands * self.rows)) % SPACE
+        return shingles[least[np.searchsorted(places, first)]]
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
         """One signed 64-bit key per band; equal keys make two texts candidates."""
-        rows = self.signature(shingles).reshape(self.bands, self.rows).astype(np.uint64)
+        rows = self.signature(shingles).reshape(self.bands, self.rows)
         total = np.arange(1, self.bands + 1, dtype=np.uint64)
         for k in range(self.rows):
             total = mix(total + rows[:, k] * _WEIGHTS[k])

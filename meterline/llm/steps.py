@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,15 @@ class Steps:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def keep_by(self, name: str, frame: DataFrame, key: str) -> DataFrame:
+        """A kept step whose rows lie in buckets of ``key``, so that joins on it, however many,
+        read them in place and shuffle only the other side."""
+        buckets, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"step_{uuid.uuid4().hex}"
+        frame.repartition(buckets, key).write.bucketBy(buckets, key).option("path", f"{self.folder}/{name}").saveAsTable(table)
+        kept = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")  # the entry only; the files stay, and the frame knows them
+        return kept
+
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of rows with equal ``keys`` from batches sorted by them.

@@ -62,3 +62,12 @@ def test_signatures_estimate_similarity():
     same = np.mean(minhash.signature(a) == minhash.signature(b))
     assert abs(same - len(np.intersect1d(a, b)) / len(np.union1d(a, b))) < 0.15
     assert similar(a, a, 100) and not similar(a, b, 90)
+
+
+def test_long_unrelated_texts_share_no_bucket():
+    minhash, rng = CirculantMinHash(), np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 2**64, 200_000, dtype=np.uint64)) for _ in range(8)]
+    keys = [set(minhash.band_keys(s).tolist()) for s in sets]
+    assert len(set.union(*keys)) == 8 * minhash.bands
+    near = np.unique(np.concatenate([sets[0][20_000:], sets[1][:20_000]]))  # similarity 0.82
+    assert keys[0] & set(minhash.band_keys(near).tolist())
