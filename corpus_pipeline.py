@@ -18,8 +18,9 @@ from meterline.llm.packing import pack_documents
 from meterline.llm.secrets import redact_secrets
 from meterline.llm.steps import Steps
 
-#: A text of at least so many characters must share so much with its language to stay.
-JUDGED_CHARS, LEAST_SHARE = 200, 0.2
+#: The share of its n-grams that a text must have in common with its language to stay. A text of
+#: n characters may fall short of it by 1 / sqrt(n), which is about what chance takes off.
+LEAST_SHARE = 0.2
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, and longer ones that are in no language of the corpus."""
+    """Drop texts without letters and those in no language of the corpus."""
     packed = docs.select(F.struct("*").alias("doc"), "text")
     found = identify_languages(packed, learn_languages(docs))
-    known = (F.col("score") >= LEAST_SHARE) | (F.length("text") < JUDGED_CHARS)
+    known = F.col("score") + 1 / F.sqrt(F.length("text")) >= LEAST_SHARE
     return found.where((F.col("lang_pred") != UNDETERMINED) & known).select("doc.*")
 
 
@@ -45,12 +46,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Every row is judged by its own text, also where ids are missing or repeated.
     """
     steps = Steps(docs, "distinct")
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("row"))
-    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        rows = steps.keep("rows", rows.withColumn("row", F.monotonically_increasing_id()))
+    sound = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    row = F.col("doc_id") if sound else F.monotonically_increasing_id()
+    rows = steps.keep_by("rows", docs.select(F.struct("*").alias("doc"), row.alias("row")), "row")
     found = near_duplicates(rows.select("row", "doc.text"), "row")
     kept = steps.keep("kept", found.where("kept").select(F.col("doc_id").alias("row")))
-    return rows.join(kept, "row").select("doc.*")
+    return rows.join(kept.hint("shuffle_hash"), "row").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
