@@ -30,7 +30,7 @@ def _fold(id_column: str, folds: int) -> Column:
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page and list what the archives hold: size, digest, response or revisit."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), date=CAPTURED)
-    columns = [F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to"), "url"]
+    columns = [F.col("record_id").try_cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast("bigint").alias("refers_to"), "url"]
     return warc.read_archives(archives, with_payload=False).select(*columns)
 
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 
+from meterline.llm.jobs import page_archive
 from meterline.llm.warc import build_dictionary, read_archives, write_archives
 from tests.llm.conftest import prose
 
@@ -39,3 +40,9 @@ def test_empty_table(spark):
 def test_dictionary_is_trained_on_many_records():
     assert build_dictionary([prose(i, 100).encode() for i in range(500)])[:4] == b"\x37\xa4\x30\xec"
     assert build_dictionary([b"few"]) == b"few" and build_dictionary([]) == b""
+
+
+def test_pages_without_an_id_are_archived(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>one</p>"), (None, None, None)], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    assert sorted((r.page_id is None, r.payload_bytes) for r in page_archive(spark, scratch).collect()) == [(False, 10), (True, 0)]
