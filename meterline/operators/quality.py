@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -264,3 +264,40 @@ def metric_rows(report: DataFrame, check_type: str, value_name: str) -> DataFram
     return report.where(F.col("check_type") == check_type).select(
         "table_name", "column_name", F.col("metric_value").alias(value_name)
     )
+
+
+CODED_COLUMNS = ["vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type"]
+
+
+def code_drift(rows: DataFrame) -> DataFrame:
+    """Per file month and coded column, how far its values depart from the month before.
+
+    ``shift_pct`` is half the sum of the differences between the values' percentages in this month
+    and in ``previous_month``, the latest earlier one with rows; NULL counts as a value.
+    ``new_values`` counts the values that no earlier month has. Both are NULL in the first month.
+
+    Each month's counts also stand as the previous ones of the month after it, so one aggregation
+    brings both together.
+    """
+    plain = {f.name: f"`{f.name}` + 0D" if isinstance(f.dataType, T.DoubleType) else f"`{f.name}`" for f in rows.schema}  # -0.0 is 0.0
+    pairs = ", ".join(f"struct('{c}' AS column_name, string({plain[c]}) AS value)" for c in CODED_COLUMNS)
+    values = rows.where("source_month IS NOT NULL").select("source_month", F.explode(F.expr(f"array({pairs})")).alias("v")).select("source_month", "v.*")
+    counts = values.groupBy("source_month", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumns({
+        "share": F.col("n") * 100 / F.sum("n").over(Window.partitionBy("source_month", "column_name")),
+        "first": F.min("source_month").over(Window.partitionBy("column_name", "value")),
+    })
+    # one row per file month reaches this window, so a single partition is bounded
+    order = Window.partitionBy(F.lit(1)).orderBy("source_month")
+    months = rows.select("source_month").where("source_month IS NOT NULL").distinct()
+    months = months.withColumns({"previous_month": F.lag("source_month").over(order), "next_month": F.lead("source_month").over(order)})
+    now = counts.selectExpr("source_month", "column_name", "value", "share", "0D AS before", "value IS NOT NULL AND first = source_month AS new")
+    then = counts.join(months, "source_month").where("next_month IS NOT NULL").selectExpr("next_month AS source_month", "column_name", "value", "0D AS share", "share AS before", "false AS new")
+    both = now.unionByName(then).groupBy("source_month", "column_name", "value").agg(F.sum("share").alias("share"), F.sum("before").alias("before"), F.bool_or("new").alias("new"))
+    drift = both.groupBy("source_month", "column_name").agg(
+        F.expr("sum(if(value IS NULL, share, 0D))").alias("null_share_pct"), F.count_if("new").alias("new_values"), F.expr("sum(abs(share - before)) / 2").alias("shift_pct")
+    )
+    later = F.col("previous_month").isNotNull()
+    return drift.join(months, "source_month").select(
+        "source_month", "column_name", "previous_month", "null_share_pct", F.when(later, F.col("new_values")).alias("new_values"), F.when(later, F.col("shift_pct")).alias("shift_pct")
+    )

@@ -212,6 +212,16 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.zone_travel_times(fact_of(spark, data_dir))
 
 
+def vendor_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's trip durations against the others' on the routes they share."""
+    return travel.vendor_route_comparison(fact_of(spark, data_dir))
+
+
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and mean trips under way at once, per date and hour."""
+    return travel.fleet_in_use(fact_of(spark, data_dir))
+
+
 def _demand_rollup(build: MartBuild) -> DataFrame:
     """The trips per file month, zone, date and hour, written once for the steps that read them."""
     path = f"{run_folder(build.spark, 'demand')}/hourly_trips"
@@ -612,6 +622,11 @@ def dq_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.table_gate(spark, mart_tables)
 
 
+def code_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each coded trip column departs from the file month before."""
+    return quality.code_drift(lake_scan(spark, data_dir))
+
+
 def _suite_of(check_type: str) -> list:
     return [c for c in quality.default_suite() if c.check_type == check_type]
 
