@@ -193,7 +193,7 @@ def register_mart(spark: SparkSession, root: str, database: str) -> None:
     for table, frame in read_mart(spark, root).tables().items():
         if frame is not None:
             spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{table_path(root, table)}'")
-            if "source_month" in frame.columns:
+            if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
                 spark.catalog.recoverPartitions(f"{database}.{table}")
 
 
