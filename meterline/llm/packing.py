@@ -1,10 +1,9 @@
 """Pack tokenized documents into few training sequences of a fixed length.
 
-Only documents longer than a sequence are cut. Pieces are dealt out evenly over tasks, placed
-best fit, longest first, and then a local search empties sequences: it takes the emptiest ones
-and moves their pieces into gaps elsewhere, or swaps one or two of them for a shorter piece.
-Every step moves tokens towards the fuller sequence, so the sum of squared fills grows and
-the search ends.
+Only documents longer than a sequence are cut. Pieces are dealt out evenly over as many tasks as
+their number needs, placed best fit, longest first, and then a local search empties sequences: it
+moves pieces into gaps of fuller sequences, or swaps one or two of them for a shorter piece. Every
+step makes the sum of squared fills grow, so the search ends, at the latest when no step is left.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import combinations
 from unicodedata import normalize
 
 import numpy as np
@@ -24,10 +24,8 @@ from meterline.llm.steps import Steps
 
 LENGTH = 2048
 SEPARATOR = 0
+#: Pieces packed together in one task.
 BLOCK = 1 << 18
-#: The search ends after so many steps that emptied no sequence, and looks for each step among
-#: so many of the emptiest sequences.
-PATIENCE, DONORS = 200, 5
 _CACHED_WORDS = 800_000
 
 
@@ -118,76 +116,89 @@ def best_fit(sizes: np.ndarray, length: int) -> np.ndarray:
     return bins
 
 
+def _removals(sizes: np.ndarray, pieces: set[int]) -> dict[int, tuple[int, ...]]:
+    """Each total of one or two of the pieces, with pieces that have it."""
+    by_size = {int(sizes[i]): i for i in pieces}
+    twins = {2 * int(sizes[i]): (i, by_size[int(sizes[i])]) for i in pieces if by_size[int(sizes[i])] != i}
+    pairs = {a + b: (by_size[a], by_size[b]) for a, b in combinations(by_size, 2)}
+    return twins | pairs | {size: (i,) for size, i in by_size.items()}
+
+
 def empty_bins(sizes: np.ndarray, bins: np.ndarray, length: int) -> np.ndarray:
-    """Bins after the local search; never more than before, none above ``length``."""
+    """Bins after the local search; never more than before, none above ``length``.
+
+    Each pass goes from the fullest bin to the emptiest. For every piece size, 0 standing for no
+    piece, it knows the widest gap among the bins seen so far that hold such a piece, so one look
+    finds what a bin can hand over. The search ends at the least possible number of bins, or after
+    a pass without a step.
+    """
     bins = bins.copy()
     fill = np.bincount(bins, sizes).astype(np.int64)
-    least, spent = -(-int(sizes.sum()) // length), 0
-    loose = np.flatnonzero(fill[bins] < length)
-    size = sizes[loose]
-    while (fill > 0).sum() > least and spent < PATIENCE:
-        open_bins = np.flatnonzero((fill > 0) & (fill < length))
-        donors = open_bins[np.argsort(fill[open_bins], kind="stable")][:DONORS].tolist()
-        steps = ((d, _step(size, bins[loose], length - fill, d)) for d in donors)
-        donor, step = next(((d, s) for d, s in steps if s), (None, None))
-        if step is None:
-            break
-        leaving, entering, target = step
-        moved = int(size[leaving].sum() - size[entering].sum())
-        bins[loose[leaving]], bins[loose[entering]] = target, donor
-        fill[donor] -= moved
-        fill[target] += moved
-        spent = spent + 1 if fill[donor] else 0
+    held: dict[int, set[int]] = {int(b): set() for b in np.flatnonzero((fill > 0) & (fill < length))}
+    for i in np.flatnonzero(fill[bins] < length).tolist():
+        held[int(bins[i])].add(i)
+    spare = int((fill > 0).sum()) + int(-sizes.sum() // length)
+    lengths = np.arange(length + 1)
+    stepped = True
+    while spare > 0 and stepped:
+        stepped = False
+        gaps, holders = np.full(length + 1, -1), np.full(length + 1, -1)
+        for donor in sorted((b for b in held if 0 < fill[b] < length), key=lambda b: (-fill[b], b)):
+            while held[donor] and (step := _step(_removals(sizes, held[donor]), gaps, lengths, length - int(fill[donor]))):
+                leaving, size, total = step
+                target = int(holders[size])
+                entering = {next(i for i in held[target] if sizes[i] == size)} if size else set()
+                held[donor] = held[donor].difference(leaving) | entering
+                held[target] = (held[target] - entering).union(leaving)
+                fill[donor] -= total - size
+                fill[target] += total - size
+                gaps[holders == target] = -1
+                _note(target, sizes, held[target], length - int(fill[target]), gaps, holders)
+                stepped = True
+            if held[donor]:
+                _note(donor, sizes, held[donor], length - int(fill[donor]), gaps, holders)
+            else:
+                spare -= 1
+                if not spare:
+                    break
+    for b, pieces in held.items():
+        bins[list(pieces)] = b
     return bins
 
 
-def _step(size: np.ndarray, bins: np.ndarray, gaps: np.ndarray, donor: int) -> tuple[list[int], list[int], int] | None:
-    """Pieces to take out of ``donor``, pieces to put in their place, and the other bin."""
-    own = np.flatnonzero(bins == donor)
-    own = own[np.argsort(-size[own], kind="stable")]
-    others = np.flatnonzero((bins != donor) & (gaps[bins] > 0) & (gaps[bins] <= gaps[donor]))
-    if not len(others):
-        return None
-    room = gaps[bins[others]]
-    for i in own:
-        fits = np.flatnonzero(room >= size[i])
-        if len(fits):
-            return [i], [], int(bins[others[fits[room[fits].argmin()]]])
-    pairs = [[i, j] for n, i in enumerate(own[:10]) for j in own[n + 1 : 10]]
-    for out in [[i] for i in own] + pairs:
-        gain = size[out].sum() - size[others]
-        gain[(gain <= 0) | (gain > room)] = 0
-        if gain.any():
-            best = int(gain.argmax())
-            return out, [others[best]], int(bins[others[best]])
-    return None
-
-
-def _packed(length: int, block: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, base, held, rows = TaskContext.get().partitionId(), 0, [], 0
-
-        def place(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            nonlocal base
-            sizes = table.column("length").to_numpy()
-            bins = empty_bins(sizes, best_fit(sizes, length), length)
-            order = np.argsort(bins, kind="stable")
-            before = np.cumsum(sizes[order]) - sizes[order]
-            _, first, numbers = np.unique(bins[order], return_index=True, return_inverse=True)
-            done = table.take(pa.array(order)).append_column("sequence_id", pa.array((task << 40) + base + numbers))
-            base += len(first)
-            yield from done.append_column("offset", pa.array(before - before[first][numbers])).combine_chunks().to_batches()
+def _note(at: int, sizes: np.ndarray, pieces: set[int], gap: int, gaps: np.ndarray, holders: np.ndarray) -> None:
+    own = np.array([0, *{int(sizes[i]) for i in pieces}])
+    own = own[gaps[own] < gap]
+    gaps[own], holders[own] = gap, at
 
-        for batch in batches:
-            while batch.num_rows:
-                part = batch.slice(0, block - rows)
-                batch = batch.slice(part.num_rows)
-                held, rows = [*held, part], rows + part.num_rows
-                if rows == block:
-                    yield from place(pa.Table.from_batches(held))
-                    held, rows = [], 0
-        if held:
-            yield from place(pa.Table.from_batches(held))
+
+def _step(removals: dict[int, tuple[int, ...]], gaps: np.ndarray, lengths: np.ndarray, gap: int) -> tuple[tuple[int, ...], int, int] | None:
+    """The pieces to hand over, the size of the piece to take for them, and what they measure: the
+    step that moves most tokens. A bin with a wider gap gets only more than the gaps differ by."""
+    best, found = 0, None
+    for total, pieces in removals.items():
+        if total > best:
+            moved = total - lengths[:total]
+            fits = (gaps[:total] >= moved) & (moved > gaps[:total] - gap)
+            size = int(fits.argmax())
+            if fits[size] and total - size > best:
+                best, found = total - size, (pieces, size, total)
+    return found
+
+
+def _packed(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        sizes = table.column("length").to_numpy()
+        bins = empty_bins(sizes, best_fit(sizes, length), length)
+        order = np.argsort(bins, kind="stable")
+        before = np.cumsum(sizes[order]) - sizes[order]
+        _, first, numbers = np.unique(bins[order], return_index=True, return_inverse=True)
+        done = table.take(pa.array(order)).append_column("sequence_id", pa.array((TaskContext.get().partitionId() << 40) + numbers))
+        yield from done.append_column("offset", pa.array(before - before[first][numbers])).combine_chunks().to_batches()
 
     return run
 
@@ -196,12 +207,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
 
     Null and empty texts are the separator alone. Repeated rows are packed each for itself.
-    Pieces are packed in blocks of ``block``, each of which may leave one sequence part full.
+    Up to ``block`` pieces are packed together, whatever the number of shuffle partitions.
     Other columns are ignored, and an empty table gives no sequence.
     """
     pieces = Steps(docs, "packing").keep("pieces", tokenized_pieces(docs, tokenizer, id_column, text_column, length))
-    dealt = pieces.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions("doc_id", "piece")
-    return dealt.mapInArrow(_packed(length, block), dealt.schema.simpleString()[7:-1].replace(":", " ") + ", sequence_id bigint, offset bigint")
+    dealt = pieces.repartition(1 + pieces.count() // block).sortWithinPartitions("doc_id", "piece", "length", "ids_crc32")
+    return dealt.mapInArrow(_packed(length), dealt.schema.simpleString()[7:-1].replace(":", " ") + ", sequence_id bigint, offset bigint")
 
 
 def packed_sequences(docs: DataFrame, placements: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:

@@ -35,7 +35,10 @@ _SENSITIVE = {
     "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "auth": 0.6, "private": 0.5, "access": 0.4, "signing": 0.5,
     "encryption": 0.5, "api": 0.4, "key": 0.4,
 }
-_HARMLESS = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxxx|\$\{|\{\{|<|^(?:true|false|null|none)$")
+#: Placeholders and references, matched against whole literals.
+_HARMLESS = re.compile(r"(?i)<.*>|\$\{.*\}|\{\{.*\}\}|%\(.*\)s|x+|(?:your|my|the|an?|some)[_-].*|(?:example|sample|changeme|placeholder)(?:[_.-].*)?|.*[_.-](?:example|placeholder|here)")
+#: Names of fields and labels, as in ``password_field = "confirmpassword"``.
+_LABEL = re.compile(r"(?i)passw|secret|token|credential|auth|key|user|login|field|label")
 _LEAST_SCORE = 1.2
 
 
@@ -43,13 +46,18 @@ def _name_score(name: str) -> float:
     return min(1.0, sum(_SENSITIVE.get(p.lower(), 0) for p in _PARTS.findall(name)))
 
 
-def _literal_score(literal: str) -> float:
-    """0 for words, paths and placeholders, up to 1 for long strings of mixed characters."""
-    if len(literal) < 8 or re.search(r"\s", literal) or _HARMLESS.search(literal) or "://" in literal:
+def _literal_score(literal: str, quoted: bool) -> float:
+    """0 for words, paths and placeholders, up to 1 for long strings of mixed characters.
+
+    A long quoted string of one kind of character scores just enough for the most sensitive names.
+    """
+    if len(literal) < 8 or re.search(r"\s", literal) or _HARMLESS.fullmatch(literal) or "://" in literal:
         return 0.0
     classes = sum(bool(re.search(c, literal)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
-    return min(1.0, bits / 4) if classes > 1 else 0.0
+    if classes > 1:
+        return min(1.0, bits / 4)
+    return _LEAST_SCORE - 1 if quoted and len(literal) >= 12 and bits >= 3 and not _LABEL.search(literal) else 0.0
 
 
 def _named_literals(text: str) -> set[tuple[int, int]]:
@@ -61,9 +69,9 @@ def _named_literals(text: str) -> set[tuple[int, int]]:
         if group == 4 and _NAME.fullmatch(m[4]) and m[4] in constants:
             start, end, worth = constants[m[4]]
         else:
-            worth = _literal_score(text[start:end])
+            worth = _literal_score(text[start:end], quoted=group != 4)
         constants[name] = (start, end, worth)
-        if worth and _name_score(name) + worth >= _LEAST_SCORE and _name_score(name) >= 0.5:
+        if worth and _name_score(name) >= max(0.5, _LEAST_SCORE - worth):
             found.add((start, end))
     return found
 

@@ -67,6 +67,46 @@ def test_local_search_never_overfills():
         assert len(set(bins.tolist())) <= len(set(start.tolist()))
 
 
+def fewest_bins(sizes, length):
+    """By trying every place for every piece."""
+    best = len(sizes)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(sizes):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= sizes[i]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(i + 1, [*rest, room - sizes[i]])
+        place(i + 1, [*rooms, length - sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_few_sequences_against_every_packing():
+    rng, more = np.random.default_rng(7), 0
+    for _ in range(60):
+        sizes = np.sort(rng.integers(5, 60, 9))[::-1]
+        more += len(set(empty_bins(sizes, best_fit(sizes, 100), 100).tolist())) - fewest_bins(sizes.tolist(), 100)
+    assert 0 <= more <= 2
+
+
+def test_shuffle_partitions_do_not_cost_sequences(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('stone river ', int(5 + id * 37 % 400)) AS text").repartition(40)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        total, used = pack_documents(docs, FILE).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used <= -(-total // 2048) + 1
+
+
 def test_word_ids_equal_those_of_whole_texts():
     encoder = WordEncoder(FILE)
     for text in ("ab\u0130, c", "\u0915\u0958, c", "a <|ENDOFTEXT|> b", "River, STONE. x"):
