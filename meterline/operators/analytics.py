@@ -260,6 +260,42 @@ def cancellation_rate_by_month(fact: DataFrame) -> DataFrame:
     return agg.withColumn("cancellation_rate", _rate(F.col("zero_total_trips"), F.col("trips")))
 
 
+def tip_share_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
+    """Mean tip, mean fare and their ratio per file month and payment method.
+
+    Only trips with both amounts enter the means; ``trips`` counts all.
+    """
+    both = F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull()
+    sums = fact.groupBy("source_month", "id_payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(both).alias("n"), F.sum(F.when(both, F.col("tip_amount"))).alias("tips"), F.sum(F.when(both, F.col("fare_amount"))).alias("fares")
+    )
+    names = broadcast_if_small(payments.select("id_payment_type", "payment_method"))
+    means = sums.join(names, "id_payment_type").groupBy("source_month", "payment_method").agg(
+        F.sum("trips").alias("trips"), F.expr("try_divide(double(sum(tips)), sum(n))").alias("mean_tip"), F.expr("try_divide(double(sum(fares)), sum(n))").alias("mean_fare")
+    )
+    return means.withColumn("tip_share_pct", _rate(F.col("mean_tip"), F.col("mean_fare")))
+
+
+def vendor_zone_share(fact: DataFrame) -> DataFrame:
+    """Trips per pickup zone and vendor name with the vendor's share of the zone."""
+    counts = fact.groupBy("id_zone_pickup", decode_vendor("id_vendor").alias("vendor_name")).agg(F.count(F.lit(1)).alias("trips"))
+    return counts.withColumn("share_pct", _rate(F.col("trips"), F.sum("trips").over(Window.partitionBy("id_zone_pickup"))))
+
+
+def airport_trip_share(fact: DataFrame) -> DataFrame:
+    """Share of trips and of revenue that carry an airport fee, per file month and pickup zone.
+
+    Trips without a recorded fee are counted apart: the first months have none at all.
+    """
+    charged = F.col("airport_fee") != 0
+    sums = fact.groupBy("source_month", "id_zone_pickup").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(charged).alias("airport_trips"), F.count_if(F.col("airport_fee").isNull()).alias("missing_fee_trips"),
+        _revenue().alias("revenue"), F.coalesce(F.sum(F.when(charged, F.col("total_amount"))), F.lit(0)).alias("airport_revenue"),
+    )
+    shares = {"trip_share_pct": _rate(F.col("airport_trips"), F.col("trips")), "revenue_share_pct": _rate(F.col("airport_revenue"), F.col("revenue"))}
+    return sums.withColumns(shares).drop("revenue", "airport_revenue")
+
+
 def payment_share_by_month(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """Trips per file month and payment method, with the method's share of the month.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.files import is_parquet_name, month_of_file
-from meterline.operators import analytics, demand, dimensions, integrity, lakeops, quality, sketches, travel
+from meterline.operators import analytics, demand, dimensions, fares, integrity, lakeops, quality, sketches, travel
 from meterline.plans import loads
 from meterline.plans.mart import (
     DIMENSION_KEYS,
@@ -202,6 +202,22 @@ def payment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payment_share_by_month(build.fact, build.payment)
 
 
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip as a share of the mean fare per file month and payment method."""
+    build = declared_mart(spark, data_dir)
+    return analytics.tip_share_by_payment(build.fact, build.payment)
+
+
+def vendor_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's share of the trips of each pickup zone."""
+    return analytics.vendor_zone_share(fact_of(spark, data_dir))
+
+
+def airport_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips and revenue with an airport fee per file month and pickup zone."""
+    return analytics.airport_trip_share(fact_of(spark, data_dir))
+
+
 def vendor_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip minutes and drop-offs before pickups per vendor name."""
     return analytics.vendor_trip_duration(fact_of(spark, data_dir))
@@ -272,6 +288,19 @@ def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(is_parquet_name(F.col("source_file")))
 
 
+def fare_estimates(spark: SparkSession, data_dir: str, target_month: str | None = None) -> DataFrame:
+    """Each trip of a month beside the fare that earlier months' trips like it had.
+
+    ``target_month`` is a 'YYYY-MM-01' date, by default the latest file month.
+    """
+    rows = lake_scan(spark, data_dir)
+    trips = fares.metered_trips(rows)
+    path = f"{run_folder(spark, 'fares')}/fare_counts"
+    overwrite_table(fares.fare_counts(trips), path)
+    month = dt.date.fromisoformat(target_month) if target_month else rows.agg(F.max("source_month")).first()[0]
+    return fares.fare_estimates(trips, spark.read.parquet(path), month or dt.date(1970, 1, 1))
+
+
 def lake_files_without_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed Parquet trip objects that yield no rows (empty or unreadable)."""
     return files_without_rows(listing(spark, data_dir), warehouse_rows(spark, data_dir))
