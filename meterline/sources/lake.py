@@ -9,7 +9,7 @@ schema in their footers; each group is read under its own schema, cast and put t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,12 +38,12 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def to_warehouse_rows(trips: DataFrame) -> DataFrame:
+def to_warehouse_rows(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Align trip rows that carry ``source_file`` to the warehouse layout.
 
     Column names are lower-cased, missing trip columns become NULL, every column takes its
     warehouse type and ``source_month`` is derived from the file name. Values are not changed
-    and no row is dropped.
+    and no row is dropped. Columns named in ``keep`` stay as they are.
     """
     trips = lowercase_columns(trips)
     present = set(trips.columns)
@@ -54,7 +54,7 @@ def to_warehouse_rows(trips: DataFrame) -> DataFrame:
         source = f"`{field.name}`" if field.name in present else "NULL"
         exprs.append(f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}")
     exprs.append(f"{month_of_file_sql('source_file')} AS source_month")
-    return trips.selectExpr(*exprs)
+    return trips.selectExpr(*exprs, *keep)
 
 
 def union_months(frames: list[DataFrame]) -> DataFrame:
