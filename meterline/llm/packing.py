@@ -8,11 +8,13 @@ step makes the sum of squared fills grow, so the search ends, at the latest when
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import combinations
-from unicodedata import normalize
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,39 +29,56 @@ SEPARATOR = 0
 #: Pieces packed together in one task.
 BLOCK = 1 << 18
 _CACHED_WORDS = 800_000
+#: The Unicode blocks of Latin letters end before this code point.
+_LATIN_END = 0x250
+
+
+class _WordIds(dict):
+    """Token ids of words; those of a new word are found when they are first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.find(word)
+        return found
 
 
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that ignore case and white space: each distinct word is encoded once and
-    remembered. A comma or full stop after a letter at a word's end is a token of its own, unless
-    normalizing leaves a mark behind the letter. Special tokens are matched with their case.
+    For byte-level tokenizers that ignore case and white space and part letters from punctuation:
+    each distinct word is encoded once and remembered. Most words are Latin letters, with or without
+    punctuation behind them. Their normal form comes letter by letter from a table that the
+    tokenizer itself fills, and goes straight to its model. Letters whose normal form is longer than
+    one letter are not in the table; words with them, and all others, are encoded as they are.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.known = self.tokenizer.model, _WordIds(self._ids)
+        normal = {c: self.tokenizer.normalizer.normalize_str(c) for c in map(chr, range(_LATIN_END)) if c.isalpha()}
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(n)[0][0] for c, n in normal.items() if len(n) == 1 and n.isalpha()}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{re.escape(punctuation)}]*)")
 
     def _ids(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            if word[-1:] in (",", ".") and word[-2:-1].isalpha() and len(normalize("NFC", word[-2]).lower()) == 1:
-                found = self._ids(word[:-1]) + self._ids(word[-1])
-            elif word.isascii() and "<|" not in word and not word.islower() and word != word.lower():
-                found = self._ids(word.lower())
-            else:
-                found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            self.known[word] = found
-        return found
+        plain = self.plain.fullmatch(word)
+        if plain is None:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            return self.known[plain[1]] + self.known[plain[2]]
+        elif word != word.lower():
+            return self.known[word.lower()]
+        else:
+            ids = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
         if len(self.known) > _CACHED_WORDS:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            self._ids(word)
+            self.known = _WordIds(self._ids)
         return b"".join(map(self.known.__getitem__, words))
 
 

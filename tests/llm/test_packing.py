@@ -109,5 +109,5 @@ def test_shuffle_partitions_do_not_cost_sequences(spark):
 
 def test_word_ids_equal_those_of_whole_texts():
     encoder = WordEncoder(FILE)
-    for text in ("ab\u0130, c", "\u0915\u0958, c", "a <|ENDOFTEXT|> b", "River, STONE. x"):
+    for text in ("ab\u0130, c", "\u0915\u0958, c", "a <|ENDOFTEXT|> b", "River, STONE. x", "Ünter!!? l'Été 'sa ŉa\u01bb, ªa... I\u0307st x\u0301. don't'", ""):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
