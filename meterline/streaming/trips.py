@@ -30,20 +30,21 @@ from meterline.sources.lake import PARQUET_GLOB, READ_SCHEMA, to_warehouse_rows
 from meterline.sources.warehouse import append_partitioned, read_if_exists
 
 REVENUE = "decimal(20,2)"
-FILES_PER_BATCH = 100
+BYTES_PER_BATCH = 1 << 30
 
 
-def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def trip_file_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Warehouse rows of Parquet trip files landing under ``landing``.
 
     A trip file is an object of that name, or a folder ``source_file=NAME`` that a Spark job
-    wrote partitioned by file.
+    wrote partitioned by file. A batch takes files up to ``bytes_per_batch`` bytes, however many they
+    are: each batch has a fixed cost, which would add up over many small files.
     """
     raw = (
         spark.readStream.schema(READ_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", PARQUET_GLOB)
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxBytesPerTrigger", str(bytes_per_batch))
         .parquet(landing)
     )
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -70,7 +71,7 @@ def start_trip_ingest(
     log_path: str,
     checkpoint: str,
     loaded: DataFrame | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     continuous: bool = False,
 ) -> list[StreamingQuery]:
     """Append landing trip files to the warehouse exactly once and log each loaded file.
@@ -78,7 +79,7 @@ def start_trip_ingest(
     Files whose name is in ``loaded`` (file_name) are skipped. Returns the row query and the
     log query; each has its own checkpoint under ``checkpoint``.
     """
-    rows = trip_file_stream(spark, landing, files_per_batch)
+    rows = trip_file_stream(spark, landing, bytes_per_batch)
     if loaded is not None:
         # the load log grows with the number of files, so its size is checked first
         names = broadcast_if_small(loaded.select(F.col("file_name").alias("_loaded")).distinct())
@@ -111,10 +112,10 @@ def _grow_dimension(path: str, key: str, build):
 
 
 def start_dim_time_append(
-    spark: SparkSession, landing: str, dim_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH, continuous: bool = False
+    spark: SparkSession, landing: str, dim_path: str, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH, continuous: bool = False
 ) -> StreamingQuery:
     """Grow the time dimension with each new in-range second of arriving files, once."""
-    rows = trip_file_stream(spark, landing, files_per_batch)
+    rows = trip_file_stream(spark, landing, bytes_per_batch)
     writer = rows.writeStream.foreachBatch(_grow_dimension(dim_path, "id_time", time_dimension))
     return _start(writer.option("checkpointLocation", checkpoint), continuous)
 
@@ -125,7 +126,7 @@ def start_fact_load(
     zones: DataFrame,
     root: str,
     checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     continuous: bool = False,
 ) -> list[StreamingQuery]:
     """Load the fact from arriving files, quarantine rejects and grow the dimensions.
@@ -135,7 +136,7 @@ def start_fact_load(
     arrives in a later file. Writes ``fact_yellow_taxi`` and ``quarantine_fact_yellow_taxi``
     (file sinks) and ``dimension_vendor`` and ``dimension_time`` (absent keys only).
     """
-    rows = trip_file_stream(spark, landing, files_per_batch)
+    rows = trip_file_stream(spark, landing, bytes_per_batch)
     classified = classify_trips(rows, zones)
     fact_q = _start(_file_sink(fact_rows(classified), f"{root}/fact_yellow_taxi", f"{checkpoint}/fact"), continuous)
     rej_q = _start(
@@ -167,7 +168,7 @@ def start_monthly_kpis(
     zones: DataFrame,
     result_path: str,
     checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Running trips, revenue and zero-total trips per file month of accepted rows.
@@ -175,7 +176,7 @@ def start_monthly_kpis(
     The aggregate's state lives in the checkpoint; after every batch the whole result
     (one row per month) replaces ``result_path``. Read it with ``monthly_kpis_result``.
     """
-    fact = fact_rows(classify_trips(trip_file_stream(spark, landing, files_per_batch), zones))
+    fact = fact_rows(classify_trips(trip_file_stream(spark, landing, bytes_per_batch), zones))
     agg = fact.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue_sum"),
@@ -204,11 +205,11 @@ def start_zone_hour_counts(
     zones: DataFrame,
     result_path: str,
     checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     continuous: bool = False,
 ) -> StreamingQuery:
     """Running trips per pickup zone id and pickup hour of accepted rows."""
-    fact = fact_rows(classify_trips(trip_file_stream(spark, landing, files_per_batch), zones))
+    fact = fact_rows(classify_trips(trip_file_stream(spark, landing, bytes_per_batch), zones))
     hour = F.expr(key_parts_sql("id_time_pickup")["hour"])
     agg = fact.groupBy("id_zone_pickup", hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite_result(result_path))

@@ -54,3 +54,12 @@ def test_time_dimension_stream_inserts_each_second_once(spark, scratch):
     streams.run_to_end(streams.start_dim_time_append(spark, landing, f"{out}/dim", f"{out}/cp"))
     dim = spark.read.parquet(f"{out}/dim")
     assert dim.count() == dim.select("id_time").distinct().count() == 6
+
+
+def test_many_small_files_arrive_in_one_batch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i in range(120):
+        write_trip_file(landing, f"yellow_tripdata_2024-01-{i}.parquet", [1, 2])
+    streams.run_to_end(streams.start_dim_time_append(spark, landing, f"{out}/dim", f"{out}/cp"))
+    assert [name for name in os.listdir(f"{out}/cp/commits") if not name.startswith(".")] == ["0"]
+    assert spark.read.parquet(f"{out}/dim").count() == 4
