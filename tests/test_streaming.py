@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from meterline.streaming import trips as streams
 
@@ -17,6 +18,9 @@ def write_trip_file(folder, name, vendor_ids):
             "VendorID": pa.array(vendor_ids, pa.int32()),
             "tpep_pickup_datetime": pa.array([dt.datetime(2024, 1, 2, 8, 0, i) for i in range(n)], pa.timestamp("us")),
             "tpep_dropoff_datetime": pa.array([dt.datetime(2024, 1, 2, 8, 30, i) for i in range(n)], pa.timestamp("us")),
+            "PULocationID": pa.array([7] * n, pa.int32()),
+            "DOLocationID": pa.array([7] * n, pa.int32()),
+            "payment_type": pa.array([1] * n, pa.int64()),
             "total_amount": pa.array([10.0] * n),
         }
     )
@@ -56,10 +60,26 @@ def test_time_dimension_stream_inserts_each_second_once(spark, scratch):
     assert dim.count() == dim.select("id_time").distinct().count() == 6
 
 
-def test_many_small_files_arrive_in_one_batch(spark, scratch):
-    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+@pytest.fixture()
+def small_files(scratch):
+    landing = os.path.join(scratch, "landing")
     for i in range(120):
         write_trip_file(landing, f"yellow_tripdata_2024-01-{i}.parquet", [1, 2])
-    streams.run_to_end(streams.start_dim_time_append(spark, landing, f"{out}/dim", f"{out}/cp"))
-    assert [name for name in os.listdir(f"{out}/cp/commits") if not name.startswith(".")] == ["0"]
-    assert spark.read.parquet(f"{out}/dim").count() == 4
+    return landing
+
+
+def batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_many_small_files_arrive_in_one_batch(spark, scratch, small_files):
+    streams.run_to_end(streams.start_dim_time_append(spark, small_files, f"{scratch}/dim", f"{scratch}/cp"))
+    assert batches(f"{scratch}/cp") == 1
+    assert spark.read.parquet(f"{scratch}/dim").count() == 4
+
+
+def test_zone_counts_take_many_small_files_at_once(spark, scratch, small_files):
+    zones = spark.createDataFrame([(7,)], "id_zone int")
+    streams.run_to_end(streams.start_zone_hour_counts(spark, small_files, zones, f"{scratch}/result", f"{scratch}/cp"))
+    assert batches(f"{scratch}/cp") == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/result").collect()] == [(7, 8, 240)]
