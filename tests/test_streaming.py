@@ -83,3 +83,10 @@ def test_zone_counts_take_many_small_files_at_once(spark, scratch, small_files):
     streams.run_to_end(streams.start_zone_hour_counts(spark, small_files, zones, f"{scratch}/result", f"{scratch}/cp"))
     assert batches(f"{scratch}/cp") == 1
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/result").collect()] == [(7, 8, 240)]
+
+
+def test_monthly_kpis_take_many_small_files_at_once(spark, scratch, small_files):
+    zones = spark.createDataFrame([(7,)], "id_zone int")
+    streams.run_to_end(streams.start_monthly_kpis(spark, small_files, zones, f"{scratch}/result", f"{scratch}/cp"))
+    assert batches(f"{scratch}/cp") == 1
+    assert [(r.trips, r.total_revenue) for r in streams.monthly_kpis_result(spark, f"{scratch}/result").collect()] == [(240, 2400)]
