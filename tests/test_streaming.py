@@ -90,3 +90,9 @@ def test_monthly_kpis_take_many_small_files_at_once(spark, scratch, small_files)
     streams.run_to_end(streams.start_monthly_kpis(spark, small_files, zones, f"{scratch}/result", f"{scratch}/cp"))
     assert batches(f"{scratch}/cp") == 1
     assert [(r.trips, r.total_revenue) for r in streams.monthly_kpis_result(spark, f"{scratch}/result").collect()] == [(240, 2400)]
+
+
+def test_trip_ingest_takes_many_small_files_at_once(spark, scratch, small_files):
+    streams.run_to_end(streams.start_trip_ingest(spark, small_files, f"{scratch}/warehouse", f"{scratch}/log", f"{scratch}/cp"))
+    assert batches(f"{scratch}/cp/rows") == batches(f"{scratch}/cp/log") == 1
+    assert spark.read.parquet(f"{scratch}/warehouse").count() == 240
