@@ -26,6 +26,7 @@ from meterline.operators.dimensions import insert_if_absent, time_dimension, ven
 from meterline.operators.fact import classify_trips, fact_rows, rejected_rows
 from meterline.operators.sizing import broadcast_if_small
 from meterline.schemas import WAREHOUSE_COLUMNS
+from meterline.session import list_in_few_tasks
 from meterline.sources.lake import PARQUET_GLOB, READ_SCHEMA, to_warehouse_rows
 from meterline.sources.warehouse import append_partitioned, read_if_exists
 
@@ -40,6 +41,7 @@ def trip_file_stream(spark: SparkSession, landing: str, bytes_per_batch: int = B
     wrote partitioned by file. A batch takes files up to ``bytes_per_batch`` bytes, however many they
     are: each batch has a fixed cost, which would add up over many small files.
     """
+    list_in_few_tasks(spark)
     raw = (
         spark.readStream.schema(READ_SCHEMA)
         .option("recursiveFileLookup", "true")

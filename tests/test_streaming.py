@@ -96,3 +96,15 @@ def test_trip_ingest_takes_many_small_files_at_once(spark, scratch, small_files)
     streams.run_to_end(streams.start_trip_ingest(spark, small_files, f"{scratch}/warehouse", f"{scratch}/log", f"{scratch}/cp"))
     assert batches(f"{scratch}/cp/rows") == batches(f"{scratch}/cp/log") == 1
     assert spark.read.parquet(f"{scratch}/warehouse").count() == 240
+
+
+def test_small_files_are_listed_in_few_tasks(spark, scratch, small_files):
+    zones = spark.createDataFrame([(7,)], "id_zone int")
+    queries = streams.start_fact_load(spark, small_files, zones, f"{scratch}/mart", f"{scratch}/cp")
+    streams.run_to_end(queries)
+    status = spark.sparkContext.statusTracker()
+    for query in queries:
+        stages = [stage for job in status.getJobIdsForGroup(query.runId) for stage in status.getJobInfo(job).stageIds]
+        tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+        assert tasks and max(tasks) <= 32
+    assert spark.read.parquet(f"{scratch}/mart/fact_yellow_taxi").count() == 240
