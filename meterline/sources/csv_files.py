@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.schemas import TRIP_FILE_SCHEMA, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
+from meterline.session import list_in_few_tasks
 from meterline.sources.lake import to_warehouse_rows
 from meterline.sources.warehouse import read_or_empty
 
@@ -52,7 +53,7 @@ def _read_layout(spark: SparkSession, columns: list[str], paths: list[str]) -> D
     reader = spark.read.schema(schema).options(header=True, multiLine=True, quote='"', escape='"', nullValue="", emptyValue=_EMPTY)
     rows = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RECORD).csv(paths)
     texts = {c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in columns if c in types and types[c] == T.StringType()}
-    stem = F.regexp_replace("_metadata.file_name", r"(?i)(\.parquet)?\.csv$", "$1")
+    stem = F.expr("left(_metadata.file_name, length(_metadata.file_name) - length('.csv'))")
     name = F.when(F.lower(stem).endswith(".parquet"), stem).otherwise(F.concat(stem, F.lit(".parquet")))
     rows = rows.select("*", name.alias("source_file")).withColumns(texts)
     return to_warehouse_rows(rows, keep=[RECORD])
@@ -69,6 +70,7 @@ def convert_csv_files(spark: SparkSession, root: str, target: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", CSV_GLOB)
     headers = files.load(root).select("path").mapInArrow(_headers, "path string, columns array<string>")
     layouts = headers.where("columns is not null").groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    list_in_few_tasks(spark)
     rows = None
     for layout in layouts:  # paths only, which Spark's reader needs on the driver anyway
         part = _read_layout(spark, layout["columns"], layout["paths"])

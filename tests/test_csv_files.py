@@ -56,3 +56,17 @@ def test_no_files_give_no_rows(spark, scratch):
     os.makedirs(f"{scratch}/in")
     assert convert_csv_files(spark, f"{scratch}/in", f"{scratch}/out").count() == 0
     assert damaged_records(spark, f"{scratch}/out").count() == 0
+
+
+def test_long_file_lists_are_read_in_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(120):  # made up for the test
+        with open(f"{scratch}/in/yellow_tripdata_2022-01-{i}.csv", "w", encoding="utf-8") as file:
+            file.write("vendorid\n1\n")
+    spark.sparkContext.setJobGroup(scratch, "conversion")
+    rows = convert_csv_files(spark, f"{scratch}/in", f"{scratch}/out")
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(scratch) for stage in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(info.numTasks for info in map(status.getStageInfo, stages) if info) <= 32
+    assert rows.count() == 120
