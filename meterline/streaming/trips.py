@@ -32,6 +32,7 @@ from meterline.sources.warehouse import append_partitioned, read_if_exists
 
 REVENUE = "decimal(20,2)"
 BYTES_PER_BATCH = 1 << 30
+BYTES_PER_TASK = 32 << 20
 
 
 def trip_file_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -39,7 +40,9 @@ def trip_file_stream(spark: SparkSession, landing: str, bytes_per_batch: int = B
 
     A trip file is an object of that name, or a folder ``source_file=NAME`` that a Spark job
     wrote partitioned by file. A batch takes files up to ``bytes_per_batch`` bytes, however many they
-    are: each batch has a fixed cost, which would add up over many small files.
+    are: each batch has a fixed cost, which would add up over many small files. For the same reason a
+    task reads many of them, about ``BYTES_PER_TASK`` bytes in a full batch; Spark alone would give it a
+    few dozen, and a partitioned sink writes a file for each task and month.
     """
     list_in_few_tasks(spark)
     raw = (
@@ -51,7 +54,8 @@ def trip_file_stream(spark: SparkSession, landing: str, bytes_per_batch: int = B
     )
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     name = F.when(folder.startswith("source_file="), F.substring_index(folder, "=", -1)).otherwise(F.col("_metadata.file_name"))
-    return to_warehouse_rows(raw.withColumn("source_file", name)).select(*WAREHOUSE_COLUMNS)
+    rows = to_warehouse_rows(raw.withColumn("source_file", name)).select(*WAREHOUSE_COLUMNS)
+    return rows.coalesce(max(1, bytes_per_batch // BYTES_PER_TASK))
 
 
 def _start(writer, continuous: bool) -> StreamingQuery:
@@ -88,12 +92,13 @@ def start_trip_ingest(
         rows = rows.join(names, F.col("source_file") == F.col("_loaded"), "left_anti")
     row_query = _start(_file_sink(rows, warehouse_path, f"{checkpoint}/rows"), continuous)
 
-    def log_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.col("source_file").alias("file_name")).distinct()
-        files = files.withColumn("loaded_at", F.localtimestamp())
+    def log_batch(names: DataFrame, batch_id: int) -> None:
+        files = names.distinct().withColumn("loaded_at", F.localtimestamp())
         files.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
-    log_writer = rows.writeStream.foreachBatch(log_batch).option("checkpointLocation", f"{checkpoint}/log")
+    # a batch function gets every column of its stream, so the log's stream has the name alone
+    file_names = rows.select(F.col("source_file").alias("file_name"))
+    log_writer = file_names.writeStream.foreachBatch(log_batch).option("checkpointLocation", f"{checkpoint}/log")
     return [row_query, _start(log_writer, continuous)]
 
 
@@ -117,8 +122,8 @@ def start_dim_time_append(
     spark: SparkSession, landing: str, dim_path: str, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH, continuous: bool = False
 ) -> StreamingQuery:
     """Grow the time dimension with each new in-range second of arriving files, once."""
-    rows = trip_file_stream(spark, landing, bytes_per_batch)
-    writer = rows.writeStream.foreachBatch(_grow_dimension(dim_path, "id_time", time_dimension))
+    times = trip_file_stream(spark, landing, bytes_per_batch).select("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    writer = times.writeStream.foreachBatch(_grow_dimension(dim_path, "id_time", time_dimension))
     return _start(writer.option("checkpointLocation", checkpoint), continuous)
 
 
@@ -153,7 +158,8 @@ def start_fact_load(
         vendor_grow(batch, batch_id)
         time_grow(batch, batch_id)
 
-    dims_q = _start(rows.writeStream.foreachBatch(grow).option("checkpointLocation", f"{checkpoint}/dims"), continuous)
+    keys = rows.select("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    dims_q = _start(keys.writeStream.foreachBatch(grow).option("checkpointLocation", f"{checkpoint}/dims"), continuous)
     return [fact_q, rej_q, dims_q]
 
 

@@ -108,3 +108,25 @@ def test_small_files_are_listed_in_few_tasks(spark, scratch, small_files):
         tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
         assert tasks and max(tasks) <= 32
     assert spark.read.parquet(f"{scratch}/mart/fact_yellow_taxi").count() == 240
+
+
+def test_trip_ingest_writes_few_files_from_many_small_ones(spark, scratch, small_files):
+    size = 64 << 20
+    streams.run_to_end(
+        streams.start_trip_ingest(spark, small_files, f"{scratch}/warehouse", f"{scratch}/log", f"{scratch}/cp", bytes_per_batch=size)
+    )
+    rows = spark.read.parquet(f"{scratch}/warehouse")
+    assert len(rows.inputFiles()) <= 2 and rows.count() == 240
+
+
+def test_streams_read_only_the_columns_they_use(spark, scratch, small_files, capsys):
+    zones = spark.createDataFrame([(7,)], "id_zone int")
+    _, log = streams.start_trip_ingest(spark, small_files, f"{scratch}/warehouse", f"{scratch}/log", f"{scratch}/cp")
+    *_, dims = streams.start_fact_load(spark, small_files, zones, f"{scratch}/mart", f"{scratch}/cp-fact")
+    times = streams.start_dim_time_append(spark, small_files, f"{scratch}/dim", f"{scratch}/cp-time")
+    streams.run_to_end([log, dims, times])
+    for query in (log, dims, times):
+        query.explain()
+        plan = capsys.readouterr().out
+        assert "ReadSchema" in plan and "total_amount" not in plan
+    assert spark.read.parquet(f"{scratch}/log").count() == 120
